@@ -151,7 +151,7 @@ def post_url_collisions(posts: DataFrame) -> DataFrame:
 
 def reaction_growth(scrapes: DataFrame) -> DataFrame:
     """Change in a post's reported total between consecutive logged scrapes (by time, then id)."""
-    w = Window.partitionBy("post_url").orderBy("ran_at", "id")
+    w = Window.partitionBy("post_url").orderBy(F.col("ran_at").asc_nulls_last(), "id")
     has_url = F.col("post_url").isNotNull()
     prev_count = F.when(has_url, F.lag("reactions_count").over(w))
     prev_at = F.when(has_url, F.lag("ran_at").over(w))
