@@ -150,30 +150,46 @@ def post_url_collisions(posts: DataFrame) -> DataFrame:
 
 
 def reaction_growth(scrapes: DataFrame) -> DataFrame:
-    """Change in a post's reported total between consecutive logged scrapes (by time, then id)."""
-    w = Window.partitionBy("post_url").orderBy(F.col("ran_at").asc_nulls_last(), "id")
+    """Change in a post's reported total between consecutive logged scrapes (by time, then id).
+
+    No window per post: a busy post would put all of its scrapes in one task. Instead the scrapes
+    with a URL get dense ranks in (post URL, time, id) order from a range-partitioned sort, and each
+    row meets its predecessor through an equi-join on rank - 1; the predecessor counts only when it
+    belongs to the same post. Rows without a URL have no predecessor and skip the sort entirely.
+    """
     has_url = F.col("post_url").isNotNull()
-    prev_count = F.when(has_url, F.lag("reactions_count").over(w))
-    prev_at = F.when(has_url, F.lag("ran_at").over(w))
-    out = scrapes.select(
+    order = [F.col("post_url").asc(), F.col("ran_at").asc_nulls_last(), F.col("id").asc()]
+    ranked = with_sequential_ids(
+        scrapes.filter(has_url).select("id", "post_url", "ran_at", "reactions_count"), order, "_rank", 0
+    )
+    prev = ranked.select(
+        (F.col("_rank") + 1).alias("_rank"),
+        F.col("post_url").alias("_prev_url"),
+        F.col("reactions_count").alias("_prev_count"),
+        F.col("ran_at").alias("_prev_at"),
+    )
+    same_post = F.col("_prev_url") == F.col("post_url")
+    seconds = F.unix_micros(F.col("ran_at").cast("timestamp")) - F.unix_micros(F.col("_prev_at").cast("timestamp"))
+    prev_count = F.when(same_post, F.col("_prev_count")).cast("int")
+    with_prev = ranked.join(prev, "_rank", "left").select(
         "id",
         "post_url",
         "ran_at",
         "reactions_count",
         prev_count.alias("prev_reactions_count"),
-        prev_at.alias("_prev_at"),
-        F.when(has_url, F.lag("id").over(w)).alias("_prev_id"),
+        (F.col("reactions_count") - prev_count).cast("int").alias("delta"),
+        F.when(same_post, seconds / F.lit(3_600_000_000.0)).alias("hours_since_prev"),
     )
-    seconds = F.unix_micros(F.col("ran_at").cast("timestamp")) - F.unix_micros(F.col("_prev_at").cast("timestamp"))
-    return out.select(
+    without_url = scrapes.filter(~has_url).select(
         "id",
         "post_url",
         "ran_at",
         "reactions_count",
-        F.col("prev_reactions_count").cast("int").alias("prev_reactions_count"),
-        (F.col("reactions_count") - F.col("prev_reactions_count")).cast("int").alias("delta"),
-        F.when(F.col("_prev_id").isNotNull(), seconds / F.lit(3_600_000_000.0)).alias("hours_since_prev"),
+        F.lit(None).cast("int").alias("prev_reactions_count"),
+        F.lit(None).cast("int").alias("delta"),
+        F.lit(None).cast("double").alias("hours_since_prev"),
     )
+    return with_prev.unionByName(without_url)
 
 
 def register_posts(posts: DataFrame, submissions: DataFrame) -> DataFrame:
