@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.schemas import CONTACT_PROPERTIES
@@ -47,14 +47,23 @@ def list_snapshot_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(F.size(body["contacts"]), F.lit(0)).alias("n_contacts"),
     )
     chosen = _pick_landing(landings, ["snapshot_id", "page_number"])
-    w = Window.partitionBy("snapshot_id").orderBy("page_number")
-    ranked = chosen.withColumn("_rn", F.row_number().over(w))
-    per_snap = ranked.groupBy("snapshot_id").agg(
-        F.coalesce(F.min(F.when(F.col("page_number") != F.col("_rn"), F.col("_rn"))), F.count(F.lit(1)) + 1).alias(
-            "first_missing"
-        ),
-        F.min(F.when(F.col("status_code") != 200, F.col("page_number"))).alias("first_failed"),
-        F.min(F.when((F.col("status_code") == 200) & ~F.col("more"), F.col("page_number"))).alias("first_end"),
+    # The first missing page is the smallest of 1 and p + 1 (p present) that is not present itself:
+    # an anti-join on (snapshot, page), so a snapshot with very many pages is never one task.
+    present = chosen.select("snapshot_id", "page_number")
+    gaps = (
+        present.select("snapshot_id", (F.col("page_number") + 1).alias("page_number"))
+        .unionByName(present.select("snapshot_id", F.lit(1).alias("page_number")))
+        .join(present, ["snapshot_id", "page_number"], "left_anti")
+        .groupBy("snapshot_id")
+        .agg(F.min("page_number").alias("first_missing"))
+    )
+    per_snap = (
+        chosen.groupBy("snapshot_id")
+        .agg(
+            F.min(F.when(F.col("status_code") != 200, F.col("page_number"))).alias("first_failed"),
+            F.min(F.when((F.col("status_code") == 200) & ~F.col("more"), F.col("page_number"))).alias("first_end"),
+        )
+        .join(gaps, "snapshot_id")
     )
     bad = F.least(F.col("first_missing"), F.coalesce(F.col("first_failed"), F.col("first_missing")))
     per_snap = per_snap.withColumn("_bad", bad).withColumn(
