@@ -206,8 +206,10 @@ def register_posts(posts: DataFrame, submissions: DataFrame) -> DataFrame:
     subs = submissions.withColumn("post_url", py_strip("post_url")).filter(
         F.col("post_url").isNotNull() & (F.col("post_url") != "")
     )
+    # max_by skips rows whose ordering is NULL, so NULL labels never win over earlier values.
     latest = [
-        F.max_by(F.col(f), F.struct(F.col("submitted_at"), F.col(f))).alias(f"_s_{f}") for f in fields
+        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.struct(F.col("submitted_at"), F.col(f)))).alias(f"_s_{f}")
+        for f in fields
     ]
     agg = subs.groupBy("post_url").agg(F.min("submitted_at").alias("_first_at"), *latest)
     known = posts.filter(F.col("post_url").isNotNull()).select(
