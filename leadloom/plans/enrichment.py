@@ -7,9 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom import schemas
 from leadloom.functions.classification import keyword_classifier
 from leadloom.operators import enrichment as EN
 from leadloom.operators import leads as L
+from leadloom.operators.fetch import Fetch, fetch_by_key
 from leadloom.sources import lookups as K
 from leadloom.sources.tables import Tables
 
@@ -79,6 +81,17 @@ def profile_lookup_requests(spark: SparkSession, data_dir: str, limit: int | Non
     return EN.lookup_requests(EnrichmentRun.from_dir(spark, data_dir, limit).queue)
 
 
+def lookup_profiles(
+    spark: SparkSession, data_dir: str, fetch: Fetch, target: str, limit: int | None = EN.DEFAULT_LIMIT
+) -> DataFrame:
+    """Look up the run's profile URLs with a profile service and land the replies at ``target``.
+
+    The landed rows have the shape of the ``profiles`` table, so the next enrichment run reads them.
+    """
+    requests = profile_lookup_requests(spark, data_dir, limit)
+    return fetch_by_key(requests, fetch, schemas.PROFILE_ITEM, target)
+
+
 def extract_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current company and title from each successful profile lookup."""
     return K.extract_current_job(Tables(spark, data_dir).profiles)

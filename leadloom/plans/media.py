@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom import DEFAULT_AS_OF
+from leadloom import DEFAULT_AS_OF, schemas
 from leadloom.operators import media as M
+from leadloom.operators.fetch import Fetch, fetch_by_key
 from leadloom.operators.posts import unenriched_posts
 from leadloom.sources import lookups as K
 from leadloom.sources.tables import Tables
@@ -58,6 +59,15 @@ class MediaRun:
         return M.next_posts_with_media(self.posts, self.updates)
 
 
+def fetch_post_details(spark: SparkSession, data_dir: str, fetch: Fetch, target: str) -> DataFrame:
+    """Look up the queued posts with a post-detail service and land the replies at ``target``.
+
+    The landed rows have the shape of the ``post_details`` table (structured items, no text form).
+    """
+    queue = MediaRun.from_dir(spark, data_dir).queue.select("post_url")
+    return fetch_by_key(queue, fetch, schemas.POST_DETAIL_ITEM, target)
+
+
 def decode_post_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-detail lookups that landed as Python-literal text, decoded and checked."""
     return MediaRun.from_dir(spark, data_dir).decoded

@@ -52,17 +52,20 @@ MEDIA_ENTRY = (
     "video_url: STRING, url: STRING>"
 )
 
+POST_DETAIL_ITEM = f"STRUCT<post: STRUCT<url: STRING>, media: ARRAY<{MEDIA_ENTRY}>>"
+
 POST_DETAILS = (
     "requested_url STRING, status STRING, fetched_at TIMESTAMP_NTZ, "
-    f"items ARRAY<STRUCT<post: STRUCT<url: STRING>, media: ARRAY<{MEDIA_ENTRY}>>>, items_text STRING"
+    f"items ARRAY<{POST_DETAIL_ITEM}>, items_text STRING"
 )
 
-PROFILES = (
-    "requested_url STRING, status STRING, fetched_at TIMESTAMP_NTZ, "
-    "items ARRAY<STRUCT<basic_info: STRUCT<current_company: STRING, headline: STRING>, "
-    "experience: ARRAY<STRUCT<title: STRING, company: STRING, is_current: BOOLEAN>>>>"
+PROFILE_ITEM = (
+    "STRUCT<basic_info: STRUCT<current_company: STRING, headline: STRING>, "
+    "experience: ARRAY<STRUCT<title: STRING, company: STRING, is_current: BOOLEAN>>>"
 )
 
+PROFILES = f"requested_url STRING, status STRING, fetched_at TIMESTAMP_NTZ, items ARRAY<{PROFILE_ITEM}>"
+
 CONTACT_PAGES = (
     "snapshot_id BIGINT, page_number INT, status_code INT, "
     "body STRUCT<contacts: ARRAY<STRUCT<vid: BIGINT, properties: MAP<STRING, STRUCT<value: STRING>>>>, "
