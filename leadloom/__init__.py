@@ -7,6 +7,15 @@ The package is organised by role:
 * ``operators``  - DataFrame -> DataFrame rules (refresh queue, upserts, diffs, reports)
 * ``plans``      - whole jobs and named queries over a data folder, plus the versioned table store
 * ``streaming``  - incremental forms of the ingest and media jobs on Structured Streaming
+
+The few functions that run on executors (the payload decoder, the classifier call, service calls)
+are shipped with their code, so executors need no installed copy of this package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
