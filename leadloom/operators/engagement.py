@@ -81,6 +81,59 @@ def crm_coverage_by_post(engagers: DataFrame, posts: DataFrame, contacts: DataFr
     )
 
 
+def lead_funnel_by_post(engagers: DataFrame, posts: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per post, where its engagement is lost on the way to an enriched CRM contact.
+
+    Stages: engager rows; rows of personal profiles; distinct people (URL keys); people the CRM
+    already holds; people it holds with all four enrichment fields filled; people still to be
+    created. Every post with a URL gets a row, zeros included. Row counts and person counts are
+    separate partial aggregates, so a viral post never gathers its rows in one task.
+    """
+    enriched = F.lit(True)
+    for f in ("company", "jobtitle", "engager_audience", "engager_bucketed_position"):
+        enriched = enriched & (F.coalesce(F.col(f), F.lit("")) != "")
+    crm = (
+        contacts.filter(F.col("hs_linkedin_url").isNotNull())
+        .groupBy(url_key("hs_linkedin_url").alias("url_key"))
+        .agg(F.max(enriched.cast("int")).alias("_enriched"))
+    )
+    known = posts.filter(F.col("post_url").isNotNull()).select("id", "post_url")
+    personal = contains_profile_path("linkedin_url")
+    rows = (
+        engagers.select("post_url", personal.alias("_personal"))
+        .join(known, "post_url")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("reactions"), F.count(F.when(F.col("_personal"), F.lit(1))).alias("personal_rows"))
+    )
+    people = (
+        person_posts(engagers, posts, ("id",))
+        .select("id", "url_key")
+        .distinct()
+        .join(crm, "url_key", "left")
+        .groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("people"),
+            F.count("_enriched").alias("in_crm"),
+            F.count(F.when(F.col("_enriched") == 1, F.lit(1))).alias("enriched"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        known.join(rows, "id", "left")
+        .join(people, "id", "left")
+        .select(
+            "id",
+            "post_url",
+            F.coalesce("reactions", zero).alias("reactions"),
+            F.coalesce("personal_rows", zero).alias("personal_rows"),
+            F.coalesce("people", zero).alias("people"),
+            F.coalesce("in_crm", zero).alias("in_crm"),
+            F.coalesce("enriched", zero).alias("enriched"),
+            (F.coalesce("people", zero) - F.coalesce("in_crm", zero)).alias("to_create"),
+        )
+    )
+
+
 def top_engagers(engagers: DataFrame, k: int = 100) -> DataFrame:
     """People with the most distinct posts, then most reactions, then URL key."""
     per_person = (

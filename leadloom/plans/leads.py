@@ -55,6 +55,12 @@ def crm_coverage_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.crm_coverage_by_post(t.engagers, t.posts, t.contacts)
 
 
+def lead_funnel_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: reactions, personal profiles, people, people in the CRM, enriched, still to create."""
+    t = Tables(spark, data_dir)
+    return E.lead_funnel_by_post(t.engagers, t.posts, t.contacts)
+
+
 def top_engagers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """People who engaged with the most distinct posts."""
     return E.top_engagers(Tables(spark, data_dir).engagers, k)
