@@ -30,7 +30,7 @@ WITH landing AS (
            sum(p.n_items) FILTER (WHERE p.page_number BETWEEN 1 AND s.n) AS items
     FROM page p JOIN stop s USING (batch_id)
     GROUP BY p.batch_id
-), verdict AS (
+), checked AS (
     SELECT *,
            CASE WHEN n IS NULL THEN 'no_stop_page'
                 WHEN present < n THEN 'missing_page'
@@ -46,7 +46,7 @@ WITH landing AS (
     SELECT batch_id, requested_url, n, reason,
            CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN NOT p1_nonempty THEN 'empty' ELSE 'logged' END AS outcome,
            header_post_url, TRY_CAST(total_text AS INTEGER) AS total_reactions, CAST(items AS INTEGER) AS items
-    FROM verdict
+    FROM checked
 ), scrape_log AS (
     SELECT (SELECT coalesce(max(id), 0) FROM scrapes) + row_number() OVER (ORDER BY batch_id) AS id,
            batch_id, header_post_url AS post_url,
