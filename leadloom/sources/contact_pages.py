@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.schemas import CONTACT_PROPERTIES
 from leadloom.session import checkpoint_root
+from leadloom.sources.paging import first_missing_page
 
 
 def _signature(status, body):
@@ -47,16 +48,7 @@ def list_snapshot_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(F.size(body["contacts"]), F.lit(0)).alias("n_contacts"),
     )
     chosen = _pick_landing(landings, ["snapshot_id", "page_number"])
-    # The first missing page is the smallest of 1 and p + 1 (p present) that is not present itself:
-    # an anti-join on (snapshot, page), so a snapshot with very many pages is never one task.
-    present = chosen.select("snapshot_id", "page_number")
-    gaps = (
-        present.select("snapshot_id", (F.col("page_number") + 1).alias("page_number"))
-        .unionByName(present.select("snapshot_id", F.lit(1).alias("page_number")))
-        .join(present, ["snapshot_id", "page_number"], "left_anti")
-        .groupBy("snapshot_id")
-        .agg(F.min("page_number").alias("first_missing"))
-    )
+    gaps = first_missing_page(chosen, ["snapshot_id"])
     per_snap = (
         chosen.groupBy("snapshot_id")
         .agg(
