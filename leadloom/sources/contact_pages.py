@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.schemas import CONTACT_PROPERTIES
 from leadloom.session import checkpoint_root
-from leadloom.sources.paging import first_missing_page
+from leadloom.sources.paging import first_missing_page, list_pages
 
 
 def _signature(status, body):
@@ -47,7 +47,9 @@ def list_snapshot_pages(pages: DataFrame) -> DataFrame:
         (body.getField("vid-offset").isNotNull() & F.coalesce(body.getField("has-more"), F.lit(False))).alias("more"),
         F.coalesce(F.size(body["contacts"]), F.lit(0)).alias("n_contacts"),
     )
-    chosen = _pick_landing(landings, ["snapshot_id", "page_number"])
+    # The per-page metadata is small and read four times below: materialise it once.
+    checkpoint_root(pages.sparkSession)
+    chosen = _pick_landing(landings, ["snapshot_id", "page_number"]).checkpoint(eager=True)
     gaps = first_missing_page(chosen, ["snapshot_id"])
     per_snap = (
         chosen.groupBy("snapshot_id")
@@ -61,9 +63,12 @@ def list_snapshot_pages(pages: DataFrame) -> DataFrame:
     per_snap = per_snap.withColumn("_bad", bad).withColumn(
         "pages_kept", F.least(F.col("_bad") - 1, F.coalesce(F.col("first_end"), F.col("_bad"))).cast("int")
     ).withColumn("truncated", F.col("first_end").isNull() | (F.col("first_end") > F.col("_bad")))
-    kept_counts = chosen.join(per_snap.select("snapshot_id", "pages_kept"), "snapshot_id").filter(
-        F.col("page_number") <= F.col("pages_kept")
-    ).groupBy("snapshot_id").agg(F.sum("n_contacts").alias("contacts"))
+    kept_counts = (
+        list_pages(per_snap, ["snapshot_id"], "pages_kept")
+        .join(chosen.select("snapshot_id", "page_number", "n_contacts"), ["snapshot_id", "page_number"])
+        .groupBy("snapshot_id")
+        .agg(F.sum("n_contacts").alias("contacts"))
+    )
     stop_status = chosen.select("snapshot_id", F.col("page_number").alias("_bad"), F.col("status_code").alias("_st"))
     out = per_snap.join(kept_counts, "snapshot_id", "left").join(stop_status, ["snapshot_id", "_bad"], "left")
     return out.select(
@@ -76,16 +81,16 @@ def list_snapshot_pages(pages: DataFrame) -> DataFrame:
 
 
 def assemble_list_contacts(pages: DataFrame, properties=CONTACT_PROPERTIES) -> DataFrame:
-    """Contacts of the kept pages of each offset-paged snapshot, with flattened properties."""
-    status = list_snapshot_pages(pages).select("snapshot_id", "pages_kept")
-    kept = (
-        pages.join(status, "snapshot_id")
-        .filter((F.col("page_number") >= 1) & (F.col("page_number") <= F.col("pages_kept")))
-        .withColumn("signature", _signature(F.col("status_code"), F.col("body")))
-    )
-    chosen = _pick_landing(
-        kept.select("snapshot_id", "page_number", "status_code", "signature", "body"), ["snapshot_id", "page_number"]
+    """Contacts of the kept pages of each offset-paged snapshot, with flattened properties.
+
+    Each page's landing is chosen first (repeated copies collapse map-side), then matched to the
+    list of kept pages on (snapshot, page), so a very large snapshot spreads over many tasks.
+    """
+    kept = list_pages(list_snapshot_pages(pages), ["snapshot_id"], "pages_kept")
+    landed = pages.filter(F.col("page_number") >= 1).select(
+        "snapshot_id", "page_number", "status_code", _signature(F.col("status_code"), F.col("body")).alias("signature"), "body"
     )
+    chosen = _pick_landing(landed, ["snapshot_id", "page_number"]).join(kept, ["snapshot_id", "page_number"])
     entry = F.col("entry")
     props = entry["properties"]
     return chosen.select(
@@ -138,10 +143,17 @@ def _chain_positions(nodes: DataFrame) -> DataFrame:
         .groupBy("snapshot_id")
         .agg(F.min("pos").alias("_cut"))
     )
-    return (
-        found.join(repeats, "snapshot_id", "left")
-        .filter(F.col("_cut").isNull() | (F.col("pos") < F.col("_cut")))
-        .select("snapshot_id", "node", F.col("pos").cast("int").alias("page_seq"))
+    # Keep positions before the first repeat: list them per snapshot and match on (snapshot, pos),
+    # so a very long chain is never filtered in one task.
+    last = (
+        found.groupBy("snapshot_id")
+        .agg(F.max("pos").alias("_max"))
+        .join(repeats, "snapshot_id", "left")
+        .select("snapshot_id", F.coalesce(F.col("_cut") - 1, F.col("_max")).cast("int").alias("_last"))
+    )
+    kept = list_pages(last, ["snapshot_id"], "_last", name="pos")
+    return found.withColumn("pos", F.col("pos").cast("int")).join(kept, ["snapshot_id", "pos"]).select(
+        "snapshot_id", "node", F.col("pos").alias("page_seq")
     )
 
 
