@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions import contains_profile_path, url_key
 from leadloom.operators.ids import with_sequential_ids
+from leadloom.sources.paging import list_pages
 
 NOT_IN_CRM = "Not in CRM"
 UNKNOWN_AUDIENCE = "Unknown"
@@ -191,14 +192,16 @@ def engager_overlap(engagers: DataFrame, posts: DataFrame, min_shared: int = 25)
     freq = members.groupBy("url_key").agg(F.count(F.lit(1)).alias("freq"))
     eligible = members.join(sizes.filter(F.col("size") >= t), "post").join(freq, "url_key")
     # Rank inside each post without a window per post (a hot post would be one sorted task): dense
-    # global ranks from a range-partitioned sort, minus the post's first rank.
+    # global ranks from a range-partitioned sort. A post's prefix is the run of global ranks from
+    # its first one, listed in chunks and matched on the (unique) rank.
     ranked = with_sequential_ids(eligible, [F.col("post"), F.col("freq"), F.col("url_key")], "_g", 0)
-    starts = ranked.groupBy("post").agg(F.min("_g").alias("_g0"))
-    prefix = (
-        ranked.join(starts, "post")
-        .filter(F.col("_g") - F.col("_g0") + 1 <= F.col("size") - t + 1)
-        .select("post", "url_key")
+    runs = ranked.groupBy("post").agg(
+        F.min("_g").alias("_g0"), (F.min("size") - F.lit(t) + 1).cast("int").alias("_len")
     )
+    wanted = list_pages(runs, ["post"], "_len", "_g0", name="_i").select(
+        (F.col("_g0") + F.col("_i") - 1).alias("_g")
+    )
+    prefix = ranked.join(wanted, "_g").select("post", "url_key")
     a = prefix.select(F.col("post").alias("post_a"), "url_key")
     b = prefix.select(F.col("post").alias("post_b"), "url_key")
     candidates = a.join(b, "url_key").filter(F.col("post_a") < F.col("post_b")).select("post_a", "post_b").distinct()
