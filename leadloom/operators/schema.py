@@ -56,12 +56,6 @@ def conform_posts(df: DataFrame) -> DataFrame:
     return conform(df, _columns(schemas.POSTS))
 
 
-def _violations(df: DataFrame, table: str, rule: str, key_text) -> DataFrame:
-    return df.groupBy(key_text.alias("key_text")).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_text", "rows"
-    )
-
-
 def _text(c):
     return F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
 
@@ -80,9 +74,17 @@ def _unique(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
 
 
 def _fk(df: DataFrame, col: str, target: DataFrame, target_col: str, table: str, rule: str) -> DataFrame:
-    keys = target.select(F.col(target_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    orphans = df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _violations(orphans, table, rule, F.col(col).cast("string"))
+    """Referencing values absent from the target, with the rows holding each.
+
+    Rows are counted per value first (map-side), so a value held by very many rows is one small
+    row before any join; the left join plus NULL test keeps the join above that aggregate.
+    """
+    counted = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    keys = target.select(F.col(target_col).alias(col), F.lit(True).alias("_known")).filter(F.col(col).isNotNull())
+    orphans = counted.join(keys.dropDuplicates([col]), col, "left").filter(F.col("_known").isNull())
+    return orphans.select(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(col).cast("string").alias("key_text"), "rows"
+    )
 
 
 def audit_constraints(posts: DataFrame, scrapes: DataFrame, engagers: DataFrame) -> DataFrame:
