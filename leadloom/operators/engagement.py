@@ -184,7 +184,8 @@ def engager_overlap(engagers: DataFrame, posts: DataFrame, min_shared: int = 25)
     Exact, without enumerating every pair of posts a person engaged with. Under a global order of
     people (rarest first), two sets sharing at least t people must share someone among each set's
     first |set| - t + 1 members, so candidate pairs come only from those prefixes, where popular
-    people (the hot keys) rarely appear. Candidates are then verified by an exact join count.
+    people (the hot keys) rarely appear. Candidates are then verified by an exact join count that
+    walks the smaller post of each pair.
     """
     t = int(min_shared)
     members = person_posts(engagers, posts, ("id",)).select(F.col("id").alias("post"), "url_key").distinct()
@@ -205,28 +206,36 @@ def engager_overlap(engagers: DataFrame, posts: DataFrame, min_shared: int = 25)
     a = prefix.select(F.col("post").alias("post_a"), "url_key")
     b = prefix.select(F.col("post").alias("post_b"), "url_key")
     candidates = a.join(b, "url_key").filter(F.col("post_a") < F.col("post_b")).select("post_a", "post_b").distinct()
-    ma = members.select(F.col("post").alias("post_a"), "url_key")
-    mb = members.select(F.col("post").alias("post_b"), "url_key")
+    # Verify each candidate by walking the members of its smaller post and probing the larger one
+    # on (post, person): the largest (hot) post is only ever probed, never expanded.
+    sa = sizes.select(F.col("post").alias("post_a"), F.col("size").alias("size_a"))
+    sb = sizes.select(F.col("post").alias("post_b"), F.col("size").alias("size_b"))
+    sized = candidates.join(sa, "post_a").join(sb, "post_b")
+    a_smaller = F.col("size_a") <= F.col("size_b")
+    oriented = sized.select(
+        "post_a",
+        "post_b",
+        "size_a",
+        "size_b",
+        F.when(a_smaller, F.col("post_a")).otherwise(F.col("post_b")).alias("_small"),
+        F.when(a_smaller, F.col("post_b")).otherwise(F.col("post_a")).alias("_large"),
+    )
+    walk = members.select(F.col("post").alias("_small"), "url_key")
+    probe = members.select(F.col("post").alias("_large"), "url_key")
     shared = (
-        candidates.join(ma, "post_a")
-        .join(mb, ["post_b", "url_key"])
-        .groupBy("post_a", "post_b")
+        oriented.join(walk, "_small")
+        .join(probe, ["_large", "url_key"])
+        .groupBy("post_a", "post_b", "size_a", "size_b")
         .agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= t)
     )
-    sa = sizes.select(F.col("post").alias("post_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("post").alias("post_b"), F.col("size").alias("size_b"))
-    return (
-        shared.join(sa, "post_a")
-        .join(sb, "post_b")
-        .select(
-            "post_a",
-            "post_b",
-            "shared",
-            "size_a",
-            "size_b",
-            (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).cast("double").alias("jaccard"),
-        )
+    return shared.select(
+        "post_a",
+        "post_b",
+        "shared",
+        "size_a",
+        "size_b",
+        (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).cast("double").alias("jaccard"),
     )
 
 
