@@ -212,3 +212,45 @@ def test_media_job_matches_brute_force(spark, sf001, which):
     assert counts["queued"] == len(outcomes)
     assert counts["posts_written"] == len(updates)
     assert counts["merged_rows"] == len(merged)
+
+
+def test_rejected_and_failed_landings_on_built_rows(spark):
+    import datetime as dt
+
+    from leadloom import schemas
+
+    # Made-up posts and post-detail lookups: a structured reply, a text reply with a duration that
+    # is not a number, an unparsable text reply, a failed lookup, a text reply that decodes cleanly
+    # for a URL with a query string, and a post never looked up.
+    t0 = dt.datetime(2024, 6, 1)
+    url = "https://social.test/posts/p{}".format
+    post_cols = "id BIGINT, post_url STRING, enriched BOOLEAN"
+    posts = spark.createDataFrame(
+        [(1, url(1), False), (2, url(2), False), (3, url(3), False), (4, url(4), False),
+         (5, url(5) + "?utm=x", False), (6, url(6), False), (7, url(5), True)],
+        post_cols,
+    )
+    posts = spark.createDataFrame([], schemas.POSTS).unionByName(posts, allowMissingColumns=True)
+    video = {"type": "video", "duration": 12.5, "mime_type": "video/mp4", "thumbnail": "t", "video_url": "v", "url": None}
+    details = spark.createDataFrame(
+        [
+            (url(1), "SUCCEEDED", t0, [{"post": {"url": url(1)}, "media": [video]}], None),
+            (url(2), "SUCCEEDED", t0, None, "[{'post': {'url': '%s'}, 'media': [{'type': 'video', 'duration': 'abc'}]}]" % url(2)),
+            (url(3), "SUCCEEDED", t0, None, "[{'post': {'url': 'broken"),
+            (url(4), "FAILED", t0, None, None),
+            (url(5) + "?utm=x", "SUCCEEDED", t0, None,
+             "[{'post': {'url': '%s'}, 'media': [{'type': 'image', 'url': 'img, \\'quoted\\''}]}]" % url(5)),
+        ],
+        schemas.POST_DETAILS,
+    )
+    run = media.MediaRun(posts, details)
+    outcomes = {r["id"]: r["outcome"] for r in run.outcomes.collect()}
+    assert outcomes == {1: "updated", 2: "rejected", 3: "rejected", 4: "failed", 5: "updated", 6: "not_fetched"}
+    written = {r["id"]: r for r in run.updates.collect()}
+    # Post 7 shares post 5's URL without the query string, so the media write reaches it too.
+    assert set(written) == {1, 5, 7}
+    assert written[1]["media_type"] == "video" and abs(written[1]["duration"] - 12.5) < 1e-6
+    assert written[5]["image_url"] == "img, 'quoted'" and written[7]["image_url"] == "img, 'quoted'"
+    counts = run.counts.first().asDict()
+    assert (counts["queued"], counts["rejected"], counts["failed"], counts["not_fetched"]) == (6, 2, 1, 1)
+    assert counts["posts_written"] == 3
