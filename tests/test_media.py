@@ -1,6 +1,6 @@
 """The media job against a brute-force, row-by-row version of its rules in plain Python.
 
-The reference version reads the Parquet files with pyarrow, decodes text payloads with a small
+The brute-force version reads the Parquet files with pyarrow, decodes text payloads with a small
 evaluator over Python's own literal syntax tree, and applies the matching and write-back rules with
 dictionaries. The Spark job must give the same rows on the regular and on the odd tables.
 """
@@ -84,7 +84,7 @@ def strip(url):
     return url.split("?", 1)[0]
 
 
-def reference(folder):
+def brute_force(folder):
     posts = pq.read_table(f"{folder}/posts.parquet").to_pylist()
     details = pq.read_table(f"{folder}/post_details.parquet").to_pylist()
 
@@ -179,7 +179,7 @@ def test_media_job_matches_brute_force(spark, sf001, which):
     if which == "odd" and len(found) < 2:
         pytest.skip("no odd tables")
     folder = found[0] if which == "regular" else found[1]
-    media_rows, outcomes, merged, updates = reference(folder)
+    media_rows, outcomes, merged, updates = brute_force(folder)
     run = media.MediaRun.from_dir(spark, folder)
 
     got_media = sorted(
