@@ -232,7 +232,7 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
     counted = F.coalesce("n", F.lit(0))
     rare = F.when(F.col("times") > 0, F.log10((counted + 1) / F.lit(float(tokens + kinds + 1))) * F.col("times")).otherwise(0.0)
     return joined.groupBy("row", "doc_id").agg(
-        F.sum(F.col("n_tokens") + F.col("times")).alias("n_tokens"),
+        F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.when(counted > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum(F.col("base") + rare).alias("base_score"),
