@@ -58,8 +58,10 @@ def parse(names: np.ndarray, owner: np.ndarray, level: int) -> tuple[np.ndarray,
     first[0] = True
     np.not_equal(owner[1:], owner[:-1], out=first[1:])
     label = coin_labels(names, first)
+    after = np.zeros_like(label)  # nothing follows a text's last symbol, whatever text comes next
+    after[:-1] = np.where(first[1:], 0, label[1:])
     start = first.copy()
-    start[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
+    start[1:] |= (label[1:] > label[:-1]) & (label[1:] >= after[1:])
     at = np.flatnonzero(start)
     place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
     salted = mix(names + (place.astype(np.uint64) + np.uint64(1 + 64 * level)) * np.uint64(0x9E3779B97F4A7C15))
