@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.common import WordTable, mix, stored
+from leadloom.llm.common import mix, stored
 from leadloom.llm.components import components
 
 #: Words in a shingle, and the least similarity of a link in hundredths.
 WORDS, PERCENT = 5, 75
 #: Counters for shingle frequencies, shared by all shingles of equal remainder: a fixed size whatever
 #: the corpus. They only order shingles, so sharing them costs time, never a link.
-SLOTS = 1 << 20
+SLOTS = 1 << 22
 #: Bits that tell which sets are wanted; the same holds for them.
 WANTED = 1 << 22
 #: Listed shingles in a bucket, and members compared with a leader at once.
@@ -41,12 +41,6 @@ MU = 0.0085
 STRIDES = (2 * np.random.default_rng(5).integers(1, 1 << 62, WORDS, np.int64) + 1).astype(np.uint64)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    import xxhash
-
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def shingle_set(hashes: np.ndarray) -> np.ndarray:
     """Sorted distinct 64-bit names of a text's shingles. Fewer words than a shingle has form one."""
     if len(hashes) == 0:
@@ -54,8 +48,9 @@ def shingle_set(hashes: np.ndarray) -> np.ndarray:
     n = min(WORDS, len(hashes))
     total = np.full(len(hashes) - n + 1, n, np.uint64)
     for i in range(n):
-        total += mix(hashes[i : i + len(total)] * STRIDES[i])
-    return np.unique(mix(total))
+        total += hashes[i : i + len(total)] * STRIDES[i]
+    total = np.sort(mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -73,32 +68,33 @@ def needed(a: int, b: int) -> int:
     return (PERCENT * (a + b) + 99 + PERCENT) // (100 + PERCENT)
 
 
-def sets_of(batches, state: dict):
+def sets_of(batches):
     """Pairs of batch and shingle sets, some hundred texts at a time."""
-    words = state.get("words") or state.setdefault("words", WordTable(word_hashes))
+    from xxhash import xxh3_64_intdigest
+
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            found, table = words.look_up([(t.as_py() or b"").lower().split() for t in part.column(part.num_columns - 1)])
-            yield part, [shingle_set(table[rows]) for rows in found]
+            words = ((t.as_py() or b"").lower().split() for t in part.column(part.num_columns - 1))
+            yield part, [shingle_set(np.fromiter(map(xxh3_64_intdigest, w), np.uint64, len(w))) for w in words]
+
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
-def describe_sets(docs: DataFrame, state) -> DataFrame:
+
+def describe_sets(docs: DataFrame) -> DataFrame:
     """doc_id, set and n_shingles of each document, and in extra rows the partition's counters."""
 
     def run(batches):
-        counts = np.zeros(SLOTS, np.int64)
-        for part, sets in sets_of(batches, state.value):
+        counts = np.zeros(SLOTS, np.uint32)
+        for part, sets in sets_of(batches):
             for shingles in sets:
-                counts += np.bincount((shingles & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS) if len(shingles) > SLOTS // 64 else 0
-            small = [s for s in sets if len(s) <= SLOTS // 64]
-            if small:
-                slot, n = np.unique(np.concatenate(small) & np.uint64(SLOTS - 1), return_counts=True)
-                counts[slot.astype(np.int64)] += n
+                np.add.at(counts, slots(shingles), 1)
             names = [set_name(s) if len(s) else None for s in sets]
             yield pa.record_batch([part.column(0), pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(part), pa.binary())], names=["doc_id", "set", "n_shingles", "counts"])
         if counts.any():
-            blocks = [zlib.compress(b.astype(np.uint32).tobytes(), 1) for b in counts.reshape(16, -1)]
+            blocks = [zlib.compress(b.tobytes(), 1) for b in counts.reshape(16, -1)]
             yield pa.record_batch([pa.nulls(16, pa.int64()), pa.array(range(16), pa.int64()), pa.nulls(16, pa.int64()), pa.array(blocks, pa.binary())], names=["doc_id", "set", "n_shingles", "counts"])
 
     return docs.mapInArrow(run, "doc_id long, set long, n_shingles long, counts binary")
@@ -111,42 +107,46 @@ def frequencies(described: DataFrame) -> np.ndarray:
         import pandas as pd
 
         total = sum(np.frombuffer(zlib.decompress(c), np.uint32).astype(np.int64) for c in frame["counts"])
-        return pd.DataFrame({"block": [key[0]], "counts": [total.tobytes()]})
+        return pd.DataFrame({"block": [key[0]], "counts": [total.clip(max=2**32 - 1).astype(np.uint32).tobytes()]})
 
     rows = described.where("counts is not null").select(F.col("set").alias("block"), "counts").groupBy("block").applyInPandas(run, "block long, counts binary").collect()
-    blocks = {r["block"]: np.frombuffer(r["counts"], np.int64) for r in rows}
-    return np.concatenate([blocks[i] for i in range(16)]) if blocks else np.zeros(SLOTS, np.int64)
+    blocks = {r["block"]: np.frombuffer(r["counts"], np.uint32) for r in rows}
+    return np.concatenate([blocks[i] for i in range(16)]) if blocks else np.zeros(SLOTS, np.uint32)
+
 
+def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
+    """shingle, set, size and rest for every listed shingle by which sets could link.
 
-def meetings(docs: DataFrame, state, frequency, buckets: int) -> DataFrame:
-    """shingle, set and size for every listed shingle that at least two sets list."""
+    ``rest`` counts the set's shingles from this one on, in order of frequency. Two sets that link have
+    their first common shingle where both rests hold the needed overlap, so other meetings are dropped.
+    """
 
     def list_rare(batches):
         counts, seen = frequency.value, set()
         waiting, size = [], 0
 
         def flush():
-            shingles, names, sizes = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            shingles, names, sizes, rests = (np.concatenate(x) for x in zip(*waiting, strict=True))
             bucket = (shingles >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             rows = [(b, order[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
-            columns = [pa.array([b for b, _ in rows], pa.int64())] + [pa.array([x[at].tobytes() for _, at in rows], pa.binary()) for x in (shingles, names, sizes)]
-            return pa.record_batch(columns, names=["bucket", "shingles", "sets", "sizes"])
+            columns = [pa.array([b for b, _ in rows], pa.int64())] + [pa.array([x[at].tobytes() for _, at in rows], pa.binary()) for x in (shingles, names, sizes, rests)]
+            return pa.record_batch(columns, names=["bucket", "shingles", "sets", "sizes", "rests"])
 
-        for _, sets in sets_of(batches, state.value):
+        for _, sets in sets_of(batches):
             for shingles in sets:
                 name = set_name(shingles) if len(shingles) else None
                 if name is None or name in seen:
                     continue
                 seen.add(name)
-                count = counts[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)]
+                count = counts[slots(shingles)]
                 n = listed(len(shingles))
                 # Shingles are in order of their names, so a stable sort by frequency orders them fully.
                 rare = shingles[np.argsort(count, kind="stable")[:n]]
-                waiting.append((rare, np.full(n, name), np.full(n, len(shingles), np.int32)))
+                waiting.append((rare, np.full(n, name), np.full(n, len(shingles), np.int32), np.arange(len(shingles), len(shingles) - n, -1, np.int32)))
                 size += n
-            if size > 2_000_000:
+            if size > 1_000_000:
                 yield flush()
                 waiting, size = [], 0
         if waiting:
@@ -156,25 +156,41 @@ def meetings(docs: DataFrame, state, frequency, buckets: int) -> DataFrame:
         by_bucket: dict[int, list] = {}
         for batch in batches:
             for bucket, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                by_bucket.setdefault(bucket, []).append([np.frombuffer(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int32), strict=True)])
+                by_bucket.setdefault(bucket, []).append([np.frombuffer(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int32, np.int32), strict=True)])
         for parts in by_bucket.values():
-            shingles, sets, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.lexsort((sets, shingles))
-            shingles, sets, sizes = shingles[order], sets[order], sizes[order]
-            new = np.ones(len(sets), bool)
-            new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
-            shingles, sets, sizes = shingles[new], sets[new], sizes[new]
-            start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-            length = np.diff(np.append(start, len(shingles)))
-            keep = np.repeat(length > 1, length)
-            yield pa.record_batch([pa.array(x) for x in (shingles[keep].view(np.int64), sets[keep], sizes[keep])], names=["shingle", "set", "size"])
-
-    packed = docs.mapInArrow(list_rare, "bucket long, shingles binary, sets binary, sizes binary")
-    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, set long, size int")
-
-
-def whole_sets(docs: DataFrame, state, wanted: DataFrame) -> DataFrame:
-    """set and its packed shingles, for the sets in ``wanted`` (and a few others)."""
+            columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+            order = np.lexsort((columns[1], columns[0]))
+            shingles, sets, sizes, rests = (c[order] for c in columns)
+            new = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))
+            for together in (False, True):  # first one row per set, then those that have company
+                keep = company(shingles, sizes, rests) if together else new
+                shingles, sets, sizes, rests = shingles[keep], sets[keep], sizes[keep], rests[keep]
+            yield pa.record_batch([pa.array(x) for x in (shingles.view(np.int64), sets, sizes, rests)], names=["shingle", "set", "size", "rest"])
+
+    packed = docs.mapInArrow(list_rare, "bucket long, shingles binary, sets binary, sizes binary, rests binary")
+    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, set long, size int, rest int")
+
+
+def company(shingles: np.ndarray, sizes: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by shingle, have another row of the same shingle with which they could link.
+    Only neighbours up to 32 rows away are tried; rows of more frequent shingles all stay."""
+    keep = np.zeros(len(shingles), bool)
+    for away in range(1, 33):
+        same = np.flatnonzero(shingles[away:] == shingles[:-away])
+        if not len(same):
+            break
+        other = same + away
+        if away == 32:
+            keep |= np.isin(shingles, shingles[same])
+        else:
+            close = (100 + PERCENT) * np.minimum(rests[same], rests[other]).astype(np.int64) >= PERCENT * (sizes[same].astype(np.int64) + sizes[other])
+            keep[same[close]] = keep[other[close]] = True
+    return keep
+
+
+def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set and its packed shingles, for the sets in ``wanted`` (and a few others). Each task sends a set
+    once, so copies in several tasks repeat it."""
     bits = np.zeros(WANTED, bool)
     slot = F.pmod("set", F.lit(WANTED))
     # At most WANTED rows.
@@ -183,7 +199,7 @@ def whole_sets(docs: DataFrame, state, wanted: DataFrame) -> DataFrame:
 
     def run(batches):
         wanted, seen = np.unpackbits(bits.value), set()
-        for _, sets in sets_of(batches, state.value):
+        for _, sets in sets_of(batches):
             rows = []
             for shingles in sets:
                 name = set_name(shingles) if len(shingles) else None
@@ -241,7 +257,7 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     key, names, members = (lead, part), [], []
                 if member is None:
                     query = np.frombuffer(packed, np.uint64)
-                else:
+                elif not names or names[-1] != member:
                     names.append(member)
                     members.append(np.frombuffer(packed, np.uint64))
         if key is not None:
@@ -261,16 +277,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    state = spark.sparkContext.broadcast({})
-    described = stored(describe_sets(docs, state), "shingle-sets")
+    described = stored(describe_sets(docs), "shingle-sets")
     frequency = spark.sparkContext.broadcast(frequencies(described))
     known = described.where("counts is null").drop("counts")
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
-    met = stored(meetings(docs, state, frequency, max(32, math.ceil(total / 4 / BUCKET))), "shingle-meetings")
-    sets = stored(whole_sets(docs, state, met).dropDuplicates(["set"]), "shingle-whole-sets")
+    met = stored(meetings(docs, frequency, max(32, math.ceil(total / 4 / BUCKET))), "shingle-meetings")
+    sets = stored(whole_sets(docs, met), "shingle-whole-sets")
 
     links, groups, compared = None, None, None
-    for leader in ("first", "second", None):
+    for leader in (["set"], ["shingle", "set"], None):
         pairs = candidates(met, groups, leader)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["low", "high"], "left_anti"), "shingle-pairs")
         if pairs.isEmpty():
@@ -287,23 +302,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return grouped.join(least, "group", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
 
 
-def candidates(met: DataFrame, groups: DataFrame | None, leader: str | None) -> DataFrame:
+def candidates(met: DataFrame, groups: DataFrame | None, leader: list[str] | None) -> DataFrame:
     """Pairs (lead, member) of sets that list a common shingle, could link by their sizes and aren't
-    connected yet: each shingle's sets with one leader among them, or without ``leader`` all pairs."""
+    connected yet: each shingle's sets with one leader among them, or without ``leader`` all pairs. The
+    leader has the smallest hash of these columns: of ``set`` alone, similar sets mostly share a leader; with
+    ``shingle``, sets that missed it meet many others."""
     if groups is None:
         met = met.withColumn("group", F.col("set"))
     else:
         met = met.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
         open_ = met.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
         met = met.join(open_, "shingle")
-    met = met.select("shingle", "set", "size", "group")
+    met = met.select("shingle", "set", "size", "rest", "group")
     if leader is None:
         lead = met
     else:
-        order = F.struct(F.xxhash64(F.lit(leader), "set").alias("order"), "set", "size", "group")
-        lead = met.groupBy("shingle").agg(F.min(order).alias("lead")).select("shingle", "lead.set", "lead.size", "lead.group")
-    lead = lead.select("shingle", *(F.col(c).alias(f"lead_{c}") for c in ("set", "size", "group")))
-    close = F.least("size", "lead_size") * 100 >= F.greatest("size", "lead_size") * PERCENT
+        order = F.struct(F.xxhash64(*leader).alias("order"), "set", "size", "rest", "group")
+        lead = met.groupBy("shingle").agg(F.min(order).alias("lead")).select("shingle", "lead.set", "lead.size", "lead.rest", "lead.group")
+    lead = lead.select("shingle", *(F.col(c).alias(f"lead_{c}") for c in ("set", "size", "rest", "group")))
+    close = F.least("rest", "lead_rest").cast("long") * (100 + PERCENT) >= (F.col("size") + F.col("lead_size")).cast("long") * PERCENT
     pairs = lead.join(met, "shingle").where((F.col("group") != F.col("lead_group")) & close)
     if leader is None:
         pairs = pairs.where("lead_set < set")
