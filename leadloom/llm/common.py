@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.session import scratch_path
 
 #: Words a Python worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from leadloom.llm.common import REMEMBERED_WORDS
-
 CAPACITY = 2048
 END_ID = 1
+#: Words whose ids a worker keeps before it starts afresh.
+KEPT_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 #: str.split() also splits at these four, which the tokenizer takes for ordinary symbols.
@@ -50,7 +50,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > KEPT_WORDS:
             self.clear()
         words = SPACES.split(text) if ODD_SEPARATORS.search(text) else text.split()
         return b"".join(map(self.__getitem__, words))
