@@ -23,8 +23,10 @@ from leadloom.llm.common import mix
 #: Names kept, hexadecimal digits of each, and the levels they come from (a level's phrases are about
 #: three times as long as those of the level below).
 KEPT, DIGITS, LEVELS = 64, 8, (2, 3, 4, 5, 6)
-#: Code points parsed at once.
-CHUNK = 2_000_000
+#: Code points parsed at once: few enough for a processor's cache.
+CHUNK = 60_000
+#: Odd factors that make a phrase's name depend on the order of its symbols.
+PLACES = (2 * np.random.default_rng(3).integers(1, 1 << 62, 64, np.int64) + 1).astype(np.uint64)
 ONE = np.uint64(1)
 
 
@@ -39,7 +41,7 @@ def coin_labels(names: np.ndarray, first: np.ndarray) -> np.ndarray:
         before[first] = ~labels[first]
         differ = labels ^ before
         lowest = differ & (~differ + ONE)
-        place = np.log2(lowest.astype(np.float64)).astype(np.uint64)
+        place = (lowest.astype(np.float64).view(np.uint64) >> np.uint64(52)) - np.uint64(1023)  # its exponent
         labels = (place << ONE) | ((labels >> place) & ONE)
     return labels
 
@@ -64,8 +66,7 @@ def parse(names: np.ndarray, owner: np.ndarray, level: int) -> tuple[np.ndarray,
     start[1:] |= (label[1:] > label[:-1]) & (label[1:] >= after[1:])
     at = np.flatnonzero(start)
     place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
-    salted = mix(names + (place.astype(np.uint64) + np.uint64(1 + 64 * level)) * np.uint64(0x9E3779B97F4A7C15))
-    return mix(np.add.reduceat(salted, at)), owner[at]
+    return mix(np.add.reduceat(names * PLACES[place & 63], at) + np.uint64(level)), owner[at]
 
 
 def fingerprints(texts: list[str]) -> list[str]:
