@@ -53,38 +53,39 @@ def read_pieces(model_path: str) -> tuple[dict[str, int], np.ndarray]:
 class Lattice:
     def __init__(self, pieces: dict[str, int], log_p: np.ndarray):
         self.pieces, self.log_p, self.bytes_at = pieces, log_p, len(log_p) - 256
-        self.starts = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
+        self.symbols = {piece for piece in pieces if len(piece) == 1}
+        # Every beginning of a piece, with the piece's number if it is one itself.
+        self.known = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | pieces
 
     def edges(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
         """All pieces in all words: word, start, end, piece; then each word's length in symbols.
         A symbol without a piece is spelled by its bytes, which form one edge for each byte."""
-        word, start, end, piece, size = [], [], [], [], []
-        pieces, starts = self.pieces, self.starts
-        for w, raw in enumerate(words):
+        edges, number, size = [], [], []  # an edge is packed into one number
+        known, symbols = self.known.get, self.symbols
+        for raw in words:
             text = MARK + raw.decode("utf-8", "replace")
-            n = len(text)
-            place = 0
-            if not all(c in pieces for c in text):
+            n, before = len(text), len(edges)
+            spots = range(n + 1)
+            if not symbols.issuperset(text):
                 # One place per byte where a symbol has no piece of its own.
                 spots = [0]
                 for c in text:
-                    spots.append(spots[-1] + (1 if c in pieces else len(c.encode())))
-                for i, c in enumerate(text):
-                    if c not in pieces:
-                        for b, value in enumerate(c.encode()):
-                            word.append(w), start.append(spots[i] + b), end.append(spots[i] + b + 1), piece.append(self.bytes_at + value)
-            else:
-                spots = range(n + 1)
+                    at = spots[-1]
+                    spelled = b"" if c in symbols else c.encode()
+                    edges += [at + b << 44 | at + b + 1 << 20 | self.bytes_at + value for b, value in enumerate(spelled)]
+                    spots.append(at + max(1, len(spelled)))
             for i in range(n):
                 for j in range(i + 1, n + 1):
-                    part = text[i:j]
-                    if part not in starts:
+                    piece = known(text[i:j])
+                    if piece is None:
                         break
-                    place = pieces.get(part)
-                    if place is not None:
-                        word.append(w), start.append(spots[i]), end.append(spots[j]), piece.append(place)
+                    if piece >= 0:
+                        edges.append(spots[i] << 44 | spots[j] << 20 | piece)
+            number.append(len(edges) - before)
             size.append(spots[n])
-        return tuple(np.array(x, np.int64) for x in (word, start, end, piece, size))
+        packed = np.array(edges, np.int64)
+        word = np.repeat(np.arange(len(words)), number)
+        return word, packed >> 44, packed >> 20 & 0xFFFFFF, packed & 0xFFFFF, np.array(size, np.int64)
 
     def forward(self, word, start, end, piece, size, backward: bool = False) -> np.ndarray:
         """Log-probability of everything before (or after) each place of each word, all words side by side."""
