@@ -35,7 +35,7 @@ SLOTS = 1 << 22
 #: Bits that tell which sets are wanted; the same holds for them.
 WANTED = 1 << 22
 #: Listed shingles in a bucket, and members compared with a leader at once.
-BUCKET, MEMBERS = 400_000, 512
+BUCKET, MEMBERS = 400_000, 256
 #: Weight of a heap step against a binary search, by which lists count as long.
 MU = 0.0085
 STRIDES = (2 * np.random.default_rng(5).integers(1, 1 << 62, WORDS, np.int64) + 1).astype(np.uint64)
