@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,27 +56,39 @@ def classification_context(company: Column, title: Column, name: Column, headlin
     )
 
 
+def _reject_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_reply(status: str | None, response: str | None) -> tuple[str, str | None, bool]:
+    """(audience, position, parsed) of one reply; see ``parse_reply``."""
+    try:
+        reply = json.loads(response, parse_constant=_reject_constant) if status == "ok" and response else None
+    except (ValueError, RecursionError):
+        reply = None
+    if not isinstance(reply, dict):
+        return FALLBACK, FALLBACK, False
+    if reply.get("audience", FALLBACK) not in list(AUDIENCES):
+        return FALLBACK, FALLBACK, True
+    position = reply.get("position", FALLBACK)
+    if position is not None and not isinstance(position, str):
+        position = json.dumps(position)
+    return reply.get("audience", FALLBACK), position, True
+
+
+def _read_batch(status: pd.Series, response: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_reply(*r) for r in zip(status, response)], columns=["audience", "position", "parsed"])
+
+
 def parse_reply(status: Column, response: Column) -> Column:
     """``STRUCT<audience, position, parsed>`` from a classifier reply.
 
-    A reply counts only when its status is 'ok' and it is a JSON object. Missing keys default to
-    Other; an explicit null position stays NULL; an audience outside the valid labels turns both
-    fields into Other.
+    A reply counts only when its status is 'ok' and the whole text is one JSON object; the built-in
+    JSON functions also accept single quotes and text after the object, so replies are read in Arrow
+    batches. Missing keys default to Other; an explicit null position stays NULL; an audience outside
+    the valid labels turns both fields into Other.
     """
-    keys = F.when(status == F.lit("ok"), F.json_object_keys(response))
-    parsed = keys.isNotNull()
-    raw_audience = F.when(
-        F.array_contains(keys, F.lit("audience")), F.get_json_object(response, "$.audience")
-    ).otherwise(F.lit(FALLBACK))
-    raw_position = F.when(
-        F.array_contains(keys, F.lit("position")), F.get_json_object(response, "$.position")
-    ).otherwise(F.lit(FALLBACK))
-    valid = parsed & F.coalesce(raw_audience.isin(*AUDIENCES), F.lit(False))
-    return F.struct(
-        F.when(valid, raw_audience).otherwise(F.lit(FALLBACK)).alias("audience"),
-        F.when(valid, raw_position).otherwise(F.lit(FALLBACK)).alias("position"),
-        F.coalesce(parsed, F.lit(False)).alias("parsed"),
-    )
+    return F.pandas_udf(_read_batch, "audience STRING, position STRING, parsed BOOLEAN")(status, response)
 
 
 def build_prompt(context: str) -> str:

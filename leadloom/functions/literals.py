@@ -54,8 +54,8 @@ def _value(node):
 def parse_literal(text: str):
     """(True, value) for a Python literal text, (False, None) when it does not parse."""
     try:
-        return True, _value(ast.parse(text, mode="eval").body)
-    except (SyntaxError, ValueError, RecursionError, MemoryError):
+        return True, _value(ast.parse(text.lstrip(" \t"), mode="eval").body)
+    except (SyntaxError, TypeError, ValueError, RecursionError, MemoryError):
         return False, None
 
 
@@ -66,6 +66,18 @@ def _text(value, ok: list):
     return None
 
 
+def _number(value, ok: list):
+    if value is None:
+        return None
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        try:
+            return float(value)
+        except OverflowError:  # an integer beyond the range of a double
+            pass
+    ok[0] = False
+    return None
+
+
 def _media_entry(entry, ok: list):
     if entry is None:
         return None
@@ -73,12 +85,7 @@ def _media_entry(entry, ok: list):
         ok[0] = False
         return None
     out = {f: _text(entry.get(f), ok) for f in _TEXT_FIELDS}
-    d = entry.get("duration")
-    if d is None or (isinstance(d, (int, float)) and not isinstance(d, bool)):
-        out["duration"] = None if d is None else float(d)
-    else:
-        ok[0] = False
-        out["duration"] = None
+    out["duration"] = _number(entry.get("duration"), ok)
     return out
 
 

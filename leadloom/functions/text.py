@@ -23,8 +23,12 @@ def py_strip(c) -> Column:
 
 
 def url_key(c) -> Column:
-    """Identity key of a profile URL: stripped and lower-cased; scheme, slash and query untouched."""
-    return F.lower(py_strip(c))
+    """Identity key of a profile URL: stripped and lower-cased; scheme, slash and query untouched.
+
+    Lower-casing maps each character by itself. ``lower`` would turn a dotted capital I into two
+    characters and a capital sigma at a word's end into its final form, so these two go first.
+    """
+    return F.lower(F.translate(py_strip(c), "\u0130\u03a3", "i\u03c3"))
 
 
 def strip_query(c) -> Column:

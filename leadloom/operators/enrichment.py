@@ -142,7 +142,7 @@ def classify_audience(contexts_df: DataFrame, classifier: Callable[[str], str |
 
     The model runs in ``mapInPandas`` over the distinct contexts and its raw replies are written
     once to the shared checkpoint folder before being read, so a recomputed partition never calls
-    the model again. A raised error or a missing reply counts as status 'error' (Other, Other).
+    the model again. A raised error or a reply that is not text counts as status 'error' (Other, Other).
     """
     distinct = contexts_df.select("context").filter(F.col("context").isNotNull()).distinct()
 
@@ -154,6 +154,8 @@ def classify_audience(contexts_df: DataFrame, classifier: Callable[[str], str |
                     reply = classifier(text)
                 except Exception:
                     reply = None
+                if not isinstance(reply, str):
+                    reply = None
                 replies.append(reply)
                 statuses.append("ok" if reply is not None else "error")
             yield pd.DataFrame({"context": pdf["context"], "response": replies, "status": statuses})

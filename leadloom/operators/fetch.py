@@ -3,7 +3,7 @@
 The service is a user-supplied function. It runs on executors inside ``mapInPandas`` over the
 distinct keys, spread over ``partitions`` tasks, so the calls scale out with the cluster and nothing
 passes through the driver. The replies are written once to ``target`` and read back: a recomputed
-partition never calls the service again, and a call that raises becomes a row with status 'FAILED'
+partition never calls the service again, and a call that raises or returns items of another shape becomes a row with status 'FAILED'
 instead of failing the job. The landed rows have the shape of the other landed lookup tables
 (requested URL, status, fetch time, items), so the jobs read them like any other landing.
 """
@@ -14,8 +14,10 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 FAILED = "FAILED"
 
@@ -38,6 +40,7 @@ def fetch_by_key(keys: DataFrame, fetch: Fetch, item_ddl: str, target: str, part
     distinct = keys.select(key.alias("requested_url")).filter(key.isNotNull() & (key != "")).distinct()
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     schema = landed_schema(item_ddl)
+    shape = to_arrow_type(spark.createDataFrame([], schema).schema["items"].dataType)
 
     def call(batches):
         for pdf in batches:
@@ -45,6 +48,8 @@ def fetch_by_key(keys: DataFrame, fetch: Fetch, item_ddl: str, target: str, part
             for url in pdf["requested_url"]:
                 try:
                     status, items = fetch(url)
+                    pa.array([items], shape)  # a reply of another shape is a failed one
+                    pa.array([status], pa.string())
                 except Exception:
                     status, items = FAILED, None
                 rows.append((url, status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), items))

@@ -169,7 +169,8 @@ def reaction_growth(scrapes: DataFrame) -> DataFrame:
         F.col("ran_at").alias("_prev_at"),
     )
     same_post = F.col("_prev_url") == F.col("post_url")
-    seconds = F.unix_micros(F.col("ran_at").cast("timestamp")) - F.unix_micros(F.col("_prev_at").cast("timestamp"))
+    # Zone-less timestamps are subtracted as they are, so no clock change of the session's zone counts.
+    seconds = (F.col("ran_at") - F.col("_prev_at")).cast("interval second").cast("decimal(24, 6)").cast("double")
     prev_count = F.when(same_post, F.col("_prev_count")).cast("int")
     with_prev = ranked.join(prev, "_rank", "left").select(
         "id",
@@ -178,7 +179,7 @@ def reaction_growth(scrapes: DataFrame) -> DataFrame:
         "reactions_count",
         prev_count.alias("prev_reactions_count"),
         (F.col("reactions_count") - prev_count).cast("int").alias("delta"),
-        F.when(same_post, seconds / F.lit(3_600_000_000.0)).alias("hours_since_prev"),
+        F.when(same_post, seconds / F.lit(3600.0)).alias("hours_since_prev"),
     )
     without_url = scrapes.filter(~has_url).select(
         "id",
