@@ -7,7 +7,6 @@ the family; within it, a linear support vector machine for each pair of language
 from __future__ import annotations
 
 import itertools
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,32 @@ FAMILIES = {
 }
 #: Texts to learn from for each language (those with the smallest hashes), and letter-sequence buckets.
 SAMPLE, BUCKETS = 1000, 4096
+#: Words whose letters are looked at together.
+AT_ONCE = 20_000
 UNKNOWN = "und"
 
 
-def buckets_of(word: bytes) -> list[int]:
-    """Buckets of a word's sequences of one to four letters, with marks for its ends."""
-    letters = "".join(c for c in word.decode("utf-8", "replace").lower() if c.isalpha())
-    if not letters:
-        return []
-    marked = f"<{letters[:40]}>"
-    return [zlib.crc32(marked[i : i + n].encode()) % BUCKETS for n in (1, 2, 3, 4) for i in range(len(marked) - n + 1)]
+def letter_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all sequences of one to four letters, with a mark for a word's ends, and where each word
+    starts. There is a row per length and a column per letter or mark; BUCKETS stands for no sequence."""
+    text = b"\n".join([b"", *words, b""]).decode("utf-8", "replace").lower()
+    symbols = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    present = np.flatnonzero(np.bincount(symbols))
+    kept = np.zeros(present[-1] + 1, bool)
+    kept[present] = [c == 10 or chr(c).isalpha() for c in present.tolist()]
+    symbols = symbols[kept[symbols]]
+    mark = symbols == 10
+    last = len(symbols) - 1
+    out = np.full((4, last), BUCKETS, np.int32)
+    # A sequence may begin or end with a mark, but has none inside and isn't made of marks alone.
+    usable = [~mark[:last], ~(mark[:-1] & mark[1:]), ~mark[1:-1], ~(mark[1:-2] | mark[2:-1])]
+    names = np.zeros(len(symbols), np.uint32)
+    for n, use in enumerate(usable):
+        names = (names[: len(symbols) - n] + symbols[n:] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        names ^= names >> np.uint32(15)
+        found = names[: len(use)] % np.uint32(BUCKETS)
+        out[n, : len(use)][use] = found[use]
+    return out, np.flatnonzero(mark[:last])
 
 
 def family_of(lang: str) -> str:
@@ -79,11 +94,13 @@ class Model:
 
     def describe(self, words: list[bytes]) -> np.ndarray:
         """Each word's sums for all functions; the last column counts its letter sequences."""
-        out = np.zeros((len(words), len(self.constants) + 1), np.float32)
-        for row, word in zip(out, words, strict=True):
-            if found := buckets_of(word):
-                row[:-1] = self.weights[found].sum(axis=0)
-                row[-1] = len(found)
+        # The row after the last bucket is for no sequence.
+        table = np.zeros((BUCKETS + 1, len(self.constants) + 1), np.float32)
+        table[:-1, :-1], table[:-1, -1] = self.weights, 1
+        out = np.zeros((len(words), table.shape[1]), np.float32)
+        for at in range(0, len(words), AT_ONCE):
+            found, starts = letter_sequences(words[at : at + AT_ONCE])
+            out[at : at + AT_ONCE] = np.add.reduceat(sum(table[row] for row in found), starts, axis=0)
         return out
 
     def predict(self, sums: np.ndarray) -> tuple[str, float]:
@@ -118,8 +135,10 @@ def learn(texts: DataFrame) -> Model | None:
         for batch in batches:
             rows = np.zeros((len(batch), BUCKETS), np.float32)
             for row, text in zip(rows, batch.column(0), strict=True):
-                found = np.array([b for word in text.as_py().split() for b in buckets_of(word)], np.int64)
-                row += SCALE * np.bincount(found, minlength=BUCKETS) / max(1, len(found))
+                words = text.as_py().split()
+                for at in range(0, len(words), AT_ONCE):
+                    row += np.bincount(letter_sequences(words[at : at + AT_ONCE])[0].ravel(), minlength=BUCKETS + 1)[:BUCKETS]
+                row *= SCALE / max(1, row.sum())
             yield pa.record_batch([batch.column(1), pa.array([r.tobytes() for r in rows], pa.binary())], names=["lang", "shares"])
 
     rows = known.where(chosen).mapInArrow(run, "lang string, shares binary").orderBy("lang", F.xxhash64("shares")).collect()
