@@ -120,7 +120,11 @@ class Transducer:
         for tokens, _ in after:
             while tokens[:agreed] != whole[:agreed]:
                 agreed -= 1
-        if agreed > 1:
+        # The last emitted token matters only to a reading that goes on right after it. Else it is left
+        # out of the state, which other texts then share.
+        if min(len(tokens) for tokens, _ in after) > agreed:
+            after = [((START, *tokens[agreed:]), node) for tokens, node in after]
+        elif agreed > 1:
             after = [(tokens[agreed - 1 :], node) for tokens, node in after]
         return self.state(tuple(after)), whole[1:agreed]
 
