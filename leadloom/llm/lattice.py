@@ -53,39 +53,60 @@ def read_pieces(model_path: str) -> tuple[dict[str, int], np.ndarray]:
 class Lattice:
     def __init__(self, pieces: dict[str, int], log_p: np.ndarray):
         self.pieces, self.log_p, self.bytes_at = pieces, log_p, len(log_p) - 256
-        self.symbols = {piece for piece in pieces if len(piece) == 1}
-        # Every beginning of a piece, with the piece's number if it is one itself.
-        self.known = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | pieces
+        # A trie of the pieces: sorted keys of parent node and symbol, the node each leads to, and the
+        # piece that ends at a node (-1: none). Node 0 is the root.
+        nodes = {"": 0}
+        for text in sorted({piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}, key=len):
+            nodes[text] = len(nodes)
+        del nodes[""]
+        keys = np.array([nodes.get(text[:-1], 0) << 21 | ord(text[-1]) for text in nodes], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.children = np.append(keys[order], -1), order + 1
+        self.ends = np.array([-1, *(pieces.get(text, -1) for text in nodes)])
+
+    def follow(self, node: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these nodes have a child for the symbol beside them, and those children."""
+        key = node << 21 | symbol
+        place = np.searchsorted(self.keys[:-1], key)
+        hit = np.flatnonzero(self.keys[place] == key)
+        return hit, self.children[place[hit]]
 
     def edges(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
-        """All pieces in all words: word, start, end, piece; then each word's length in symbols.
-        A symbol without a piece is spelled by its bytes, which form one edge for each byte."""
-        edges, number, size = [], [], []  # an edge is packed into one number
-        known, symbols = self.known.get, self.symbols
-        for raw in words:
-            text = MARK + raw.decode("utf-8", "replace")
-            n, before = len(text), len(edges)
-            spots = range(n + 1)
-            if not symbols.issuperset(text):
-                # One place per byte where a symbol has no piece of its own.
-                spots = [0]
-                for c in text:
-                    at = spots[-1]
-                    spelled = b"" if c in symbols else c.encode()
-                    edges += [at + b << 44 | at + b + 1 << 20 | self.bytes_at + value for b, value in enumerate(spelled)]
-                    spots.append(at + max(1, len(spelled)))
-            for i in range(n):
-                for j in range(i + 1, n + 1):
-                    piece = known(text[i:j])
-                    if piece is None:
-                        break
-                    if piece >= 0:
-                        edges.append(spots[i] << 44 | spots[j] << 20 | piece)
-            number.append(len(edges) - before)
-            size.append(spots[n])
-        packed = np.array(edges, np.int64)
-        word = np.repeat(np.arange(len(words)), number)
-        return word, packed >> 44, packed >> 20 & 0xFFFFFF, packed & 0xFFFFF, np.array(size, np.int64)
+        """All pieces in all words: word, start, end, piece; then each word's length in places.
+        A symbol without a piece is spelled by its bytes, which form one edge and one place each."""
+        text = b"\n".join([b"", *words]).decode("utf-8", "replace")
+        symbols = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        first = np.flatnonzero(symbols == 10)
+        symbols[first] = ord(MARK)
+        word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(symbols))))
+        stop = np.append(first[1:], len(symbols))[word]
+
+        hit, node = self.follow(np.zeros(len(symbols), np.int64), symbols)
+        spelled = np.ones(len(symbols), bool)
+        spelled[hit[self.ends[node] >= 0]] = False
+        spelled = np.flatnonzero(spelled)
+        width = np.ones(len(symbols), np.int64)
+        width[spelled] += sum((symbols[spelled] >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+        place = np.append(0, np.cumsum(width))
+
+        # Bytes of one symbol lie side by side.
+        wide = width[spelled]
+        at = np.repeat(place[spelled] - np.cumsum(wide) + wide, wide) + np.arange(wide.sum())
+        values = np.frombuffer("".join(map(chr, symbols[spelled].tolist())).encode(), np.uint8)
+        found = [(np.repeat(word[spelled], wide), at, at + 1, self.bytes_at + values.astype(np.int64))]
+        # All matches grow by a symbol at a time, until none is left.
+        start, length = hit, 1
+        while len(start):
+            piece = self.ends[node]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((word[start[whole]], place[start[whole]], place[start[whole] + length], piece[whole]))
+            inside = start + length < stop[start]
+            start, node = start[inside], node[inside]
+            hit, node = self.follow(node, symbols[start + length])
+            start, length = start[hit], length + 1
+        word, start, end, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        offset = place[first][word]
+        return word, start - offset, end - offset, piece, np.diff(np.append(place[first], place[-1]))
 
     def forward(self, word, start, end, piece, size, backward: bool = False) -> np.ndarray:
         """Log-probability of everything before (or after) each place of each word, all words side by side."""
