@@ -23,7 +23,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space next to other white space, or the mark used for splitting: such texts can't be split at single spaces.
 WIDE_SPACE = re.compile(r" \s|\s |^ | $|\0")
 #: Stretches of text, and states, that a worker keeps before it starts afresh.
-KEPT_WORDS, KEPT_STATES = 500_000, 300_000
+KEPT_WORDS, KEPT_STATES = 300_000, 300_000
 START = -1
 NEVER = 1 << 60
 
@@ -153,9 +153,12 @@ class Encoder(dict):
 
         super().__init__()
         self.transducer, self.split, self.words = Transducer(ranks), regex.compile(pattern).findall, {}
+        self.earlier = {}  # stretches kept before the last fresh start; those still in use come back
 
     def __missing__(self, stretch: str) -> bytes:
-        packed = b"".join(map(self.word, self.split(stretch)))
+        packed = self.earlier.get(stretch)
+        if packed is None:
+            packed = b"".join(map(self.word, self.split(stretch)))
         if len(stretch) < 200:
             self[stretch] = packed
         return packed
@@ -171,7 +174,9 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         if len(self) > KEPT_WORDS:
+            self.earlier = dict(self)
             self.clear()
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
         if not text or WIDE_SPACE.search(text):
             return b"".join(map(self.__getitem__, self.split(text)))
