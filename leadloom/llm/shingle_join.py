@@ -289,7 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = candidates(met, groups, leader)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["low", "high"], "left_anti"), "shingle-pairs")
         if pairs.isEmpty():
-            break
+            continue
         found = verify(pairs, sets)
         links = stored(found if links is None else links.union(found), "shingle-links")
         groups = stored(components(links.select(F.col("lead").alias("a"), F.col("member").alias("b"))), "shingle-groups")

@@ -117,8 +117,8 @@ def made_up_documents() -> list[tuple[int, str]]:
     return list(enumerate([*texts, *(t for t in ODD if t != "x" * 5000)], start=7))
 
 
-def test_shingle_join_equals_brute_force(spark):
-    docs = made_up_documents()
+def groups_by_brute_force(docs: list[tuple[int, str]]) -> dict[int, tuple[int, int]]:
+    """Number of shingles and component of each document, from all pairs."""
     sets = {}
     for i, text in docs:
         words = (text or "").encode().lower().split()
@@ -134,8 +134,28 @@ def test_shingle_join_equals_brute_force(spark):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             x, y = sorted((find(a), find(b)))
             root[y] = x
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicates(table(spark, docs)).collect()}
-    assert got == {i: (len(sets[i]), find(i)) for i in sets}
+    return {i: (len(sets[i]), find(i)) for i in sets}
+
+
+def found_groups(spark, docs: list[tuple[int, str]]) -> dict[int, tuple[int, int]]:
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicates(table(spark, docs)).collect()}
+
+
+def test_shingle_join_equals_brute_force(spark):
+    docs = made_up_documents()
+    assert found_groups(spark, docs) == groups_by_brute_force(docs)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 52, 228, 409, 728, 744, 893])
+def test_shingle_join_of_few_overlapping_excerpts(spark, seed):
+    """With most of these seeds, an excerpt without links leads all shingles that two linked ones list."""
+    draw = random.Random(seed)
+    words = [f"w{draw.randint(0, 9999)}" for _ in range(40)]
+    docs = []
+    for i in range(6):
+        at = draw.randint(0, 20)
+        docs.append((i, " ".join(words[at : at + draw.randint(8, 20)])))
+    assert found_groups(spark, docs) == groups_by_brute_force(docs)
 
 
 def test_t_occurrence_search_equals_counting():
