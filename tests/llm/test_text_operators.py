@@ -172,6 +172,36 @@ def test_licence_scan(spark):
     assert got == [(10, [1, 6], ["mit", "mit"], False), (5, [0], ["apache-2"], False), (6, [0, 3], ["cc-by-nc"] * 2, False), (3, [], [], False), (9, [], [], True), (0, [], [], False), (0, [], [], False)]
 
 
+def test_licence_notices_need_more_than_their_key_phrase(spark):
+    texts = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+        "Licensed under the Mozilla Public License, version 2.0": ["mpl-2"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 1.1": [],
+        "Mozilla Public License 1.1": [],
+        "some write cc by sa where others write nothing": [],
+        "photo: CC BY-SA 4.0": ["cc-by-sa"],
+        "Licensed under CC0 1.0 Universal": ["cc0"],
+        "the GNU Lesser General Public License is long": [],
+        "you may use it under the terms of the GNU General Public License version 3": ["gpl-3"],
+        "cc by sa, then " + "under the " * 50 + "cc by sa 4 0": ["cc-by-sa"],
+    }
+    found = licences.scan_licences(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r["notice_labels"] for r in found] == list(texts.values())
+
+
+def test_licence_index_equals_looking_everywhere():
+    """Made-up word salads of two phrases and a notice."""
+    draw = random.Random(9)
+    phrases, notices = [("x", "a b a"), ("y", "b c")], [("z", "c a b a d b", "a b a")]
+    index = licences.Index(phrases, notices, {b"a": 3, b"b": 1})
+    for _ in range(2000):
+        words = [draw.choice("aabbcde").encode() for _ in range(draw.randint(0, 60))]
+        at = lambda i, text: 0 <= i and words[i : i + len(text)] == text
+        want = sorted((i, label) for label, text in phrases for i in range(len(words)) if at(i, text.encode().split()))
+        near = [sum(at(i + k, [w]) for k, w in ((-1, b"c"), (3, b"d"), (4, b"b"))) for i, label in want if label == "x"]
+        assert index.scan(words)[:2] == (want, {"z"} if any(n >= 2 for n in near) else set())
+
+
 def test_fingerprints_depend_on_the_text_alone(spark):
     draw = random.Random(5)
     texts = ["".join(draw.choice("abcdef ") for _ in range(draw.randint(0, 900))) for _ in range(60)] + [t or "" for t in ODD]
