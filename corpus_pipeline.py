@@ -28,11 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id. Of rows that share an id,
-    one stays; rows without an id can't be told apart from others and all stay."""
-    groups = shingle_join.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near duplicates: that with the smallest id. Rows that share an id, or
+    have none, are documents of their own if their texts differ; equal rows are one document."""
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(docs.select("row_key", "doc_id").distinct(), "row_key")
+    # Rows without an id come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return docs.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

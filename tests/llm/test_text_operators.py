@@ -16,6 +16,7 @@ import struct
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from leadloom.llm import byte_bpe, fingerprints, language, lattice, licences, packing, quality, shingle_join, top_k, toxicity
 from leadloom.llm.common import tokenizer_file
 
@@ -319,3 +320,10 @@ def test_odd_and_empty_tables(spark):
     for operator in operators:
         assert operator(docs).count() == len(ODD) + 1
         assert operator(docs.where("false")).count() == 0
+
+
+def test_pipeline_keeps_unrelated_texts_that_share_an_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    docs = table(spark, [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, d), (None, b + " end"), (None, "alone"), (None, "alone"), (4, None), (5, "")])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (2, b), (3, c), (3, d), (None, "alone"), (4, None), (5, "")])
