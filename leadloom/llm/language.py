@@ -7,6 +7,7 @@ the family; within it, a linear support vector machine for each pair of language
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ FAMILIES = {
     "uralic": ["fi", "et", "hu"],
     "turkic": ["tr", "az", "kk"],
 }
-#: Texts to learn from for each language (those with the smallest hashes), and letter-sequence buckets.
+#: Different texts to learn from for each language, about (chosen by hash), and letter-sequence buckets.
 SAMPLE, BUCKETS = 1000, 4096
 #: Words whose letters are looked at together.
 AT_ONCE = 20_000
@@ -122,14 +123,15 @@ SCALE = 50.0
 
 
 def learn(texts: DataFrame) -> Model | None:
-    """Fit on at most SAMPLE texts of each language of ``texts`` (text, lang)."""
-    known = texts.where("lang is not null and text is not null").select(F.col("text").cast("binary").alias("text"), "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    """Fit on about SAMPLE different texts of each language of ``texts`` (text, lang), or on all if there
+    are fewer. Copies of a text count once."""
+    known = texts.where("lang is not null and text is not null").select(F.col("text").cast("binary").alias("text"), "lang").withColumn("hash", F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in known.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
     # Hash thresholds that let about SAMPLE texts of each language through, before any text moves.
     room = 1 << 20
-    chosen = F.coalesce(*(F.when(F.col("lang") == lang, F.pmod(F.xxhash64("text"), F.lit(room)) < int(room * min(1.0, SAMPLE / n))) for lang, n in counts.items()))
+    chosen = F.coalesce(*(F.when(F.col("lang") == lang, F.pmod("hash", F.lit(room)) < math.ceil(room * min(1.0, SAMPLE / n))) for lang, n in counts.items()))
 
     def run(batches):
         for batch in batches:
@@ -141,7 +143,7 @@ def learn(texts: DataFrame) -> Model | None:
                 row *= SCALE / max(1, row.sum())
             yield pa.record_batch([batch.column(1), pa.array([r.tobytes() for r in rows], pa.binary())], names=["lang", "shares"])
 
-    rows = known.where(chosen).mapInArrow(run, "lang string, shares binary").orderBy("lang", F.xxhash64("shares")).collect()
+    rows = known.where(chosen).dropDuplicates(["lang", "hash"]).select("text", "lang").mapInArrow(run, "lang string, shares binary").orderBy("lang", F.xxhash64("shares")).collect()
     return Model(np.frombuffer(b"".join(r["shares"] for r in rows), np.float32).reshape(-1, BUCKETS), np.array([r["lang"] for r in rows]))
 
 

@@ -274,6 +274,14 @@ def test_languages(spark):
     assert got == asked | {100: "und", 101: "und"}
 
 
+def test_languages_of_many_copies(spark, monkeypatch):
+    """A language whose rows are all copies of a few texts is learned, and each text is sampled once."""
+    german = [f"das haus und dann mit dem {word}" for word in ("mann", "kind", "hund", "baum")]
+    examples = table(spark, [(t, "de") for t in german for _ in range(3000)] + [(f"the house and then with that {i}", "en") for i in range(50)], "text string, lang string")
+    monkeypatch.setattr(language, "Model", lambda shares, langs: langs.tolist())
+    assert collections.Counter(language.learn(examples)) == {"de": 4, "en": 50}
+
+
 @needs_tokenizers
 def test_lattice_adds_up_all_segmentations():
     pieces, log_p = lattice.read_pieces(tokenizer_file("piece_bpe_32k.model"))
