@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from leadloom.session import scratch_path
 
+#: Keys with a larger share of the rows than this are joined by broadcast; 1 / HOT of them exist at most.
+HOT = 1e-4
 #: Words a Python worker remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 400_000
 
@@ -40,6 +42,19 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def hot_keys(counts: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Keys whose ``count`` is a large share of ``total`` rows, so that there are few of them."""
+    return stored(counts.where(F.col(count) > max(1000, HOT * total)).select(key), "hot-keys")
+
+
+def meet(rows: DataFrame, groups: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with the one row of ``groups`` that has their ``key``. Keys listed in ``hot`` are broadcast,
+    so that their rows stay spread over all tasks."""
+    few = F.broadcast(groups.join(F.broadcast(hot), key))
+    others = rows.join(F.broadcast(hot), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(groups, key))
+
+
 class Rows(dict):
     """Numbers words in order of appearance; ``new`` lists those not yet described by a table."""
 

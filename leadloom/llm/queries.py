@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm import byte_bpe, fingerprints, language, lattice, licences, packing, quality, shingle_join, top_k, toxicity
+from leadloom.llm import byte_bpe, fingerprints, language, lattice, licences, packing, quality, ranked_search, sharding, shingle_join, top_k, toxicity
 from leadloom.llm.common import documents, fold, labels, tokenizer_file
 
 #: A text is kept as good, or called toxic, from these scores.
@@ -88,3 +88,15 @@ def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
         named(F.concat("phrase_labels", "notice_labels")).alias("labels"),
         "score",
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, with equal texts kept together and equally many documents in each shard."""
+    placed = sharding.shard_documents(documents(spark, folder))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by their words."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").withColumnRenamed("item_id", "query_id")
+    return ranked_search.ranked_search(documents(spark, folder), items, 50).withColumnRenamed("query_id", "item_id")
