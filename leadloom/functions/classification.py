@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.text import well_formed
+
 # The valid audience labels; anything else falls back to "Other".
 AUDIENCES = (
     "Venture Capital Related",
@@ -17,26 +19,6 @@ AUDIENCES = (
     "Other",
 )
 
-# Positions per audience, highest first (groups themselves are unranked).
-POSITIONS = {
-    "Venture Capital Related": ("Partner", "Principal", "Associate", "Other"),
-    "Venture Capital Backed Startup": (
-        "CEO or founder",
-        "Chief, executive, director or manager",
-        "Marketing",
-        "Revenue",
-        "Sales",
-        "Demand Gen",
-        "Other",
-    ),
-    "Marketing Agency": (
-        "CEO or founder",
-        "Chief, executive, director or manager",
-        "Partnerships",
-        "Other",
-    ),
-}
-
 FALLBACK = "Other"
 
 
@@ -71,8 +53,8 @@ def read_reply(status: str | None, response: str | None) -> tuple[str, str | Non
     if reply.get("audience", FALLBACK) not in list(AUDIENCES):
         return FALLBACK, FALLBACK, True
     position = reply.get("position", FALLBACK)
-    if position is not None and not isinstance(position, str):
-        position = json.dumps(position)
+    if position is not None:
+        position = well_formed(position) if isinstance(position, str) else json.dumps(position)
     return reply.get("audience", FALLBACK), position, True
 
 
@@ -91,53 +73,21 @@ def parse_reply(status: Column, response: Column) -> Column:
     return F.pandas_udf(_read_batch, "audience STRING, position STRING, parsed BOOLEAN")(status, response)
 
 
-def build_prompt(context: str) -> str:
-    """Instruction text for a language-model classifier, built from the taxonomy above."""
-    groups = "\n".join(
-        f"- {aud}: positions, highest first: {', '.join(pos)}" for aud, pos in POSITIONS.items()
-    )
-    return (
-        "Classify the person below into one audience and a position within it.\n"
-        f"Audiences:\n{groups}\n- Other: anyone else (position Other)\n"
-        'Answer with JSON only, like {"audience": "...", "position": "..."}.\n\n'
-        f"{context}"
-    )
-
-
-_RULES = (
-    (re.compile(r"capital|ventures|vc\b|invest", re.I), "Venture Capital Related"),
+# A person's company tells the audience, their title the position. The first match counts.
+_COMPANY_WORDS = (
+    (re.compile(r"capital|ventures|vc\b|invest|fund", re.I), "Venture Capital Related"),
     (re.compile(r"agency|media|studio|creative|marketing", re.I), "Marketing Agency"),
     (re.compile(r"labs|analytics|software|tech|ai\b|\.io|systems|cloud", re.I), "Venture Capital Backed Startup"),
 )
-_POSITION_RULES = (
-    (re.compile(r"partner", re.I), ("Partner", "Partnerships")),
-    (re.compile(r"principal", re.I), ("Principal",)),
-    (re.compile(r"associate", re.I), ("Associate",)),
-    (re.compile(r"ceo|founder", re.I), ("CEO or founder",)),
-    (re.compile(r"chief|executive|director|manager|head|vp", re.I), ("Chief, executive, director or manager",)),
-    (re.compile(r"demand", re.I), ("Demand Gen",)),
-    (re.compile(r"marketing", re.I), ("Marketing",)),
-    (re.compile(r"revenue", re.I), ("Revenue",)),
-    (re.compile(r"sales", re.I), ("Sales",)),
-)
 
 
 def keyword_classifier(context: str) -> str:
     """A deterministic keyword model with the classifier interface (context in, JSON text out).
 
-    It stands in for a hosted model when none is supplied: the audience comes from words in the
-    company line and the position from words in the title line, restricted to the audience's
-    positions.
+    It stands in for a hosted model when none is supplied: the audience comes from words in the company
+    line, and the position is the title as it stands.
     """
     lines = dict(line.split(": ", 1) for line in context.split("\n") if ": " in line)
     company = lines.get("Company", "")
-    title = lines.get("Title", "")
-    audience = next((aud for rx, aud in _RULES if rx.search(company)), FALLBACK)
-    allowed = POSITIONS.get(audience, ())
-    position = FALLBACK
-    for rx, labels in _POSITION_RULES:
-        hit = next((p for p in labels if p in allowed), None)
-        if hit and rx.search(title):
-            position = hit
-            break
-    return json.dumps({"audience": audience, "position": position})
+    audience = next((label for words, label in _COMPANY_WORDS if words.search(company)), FALLBACK)
+    return json.dumps({"audience": audience, "position": lines.get("Title", FALLBACK)})

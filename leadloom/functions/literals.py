@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.text import well_formed
+
 _NAMES = {"None": None, "True": True, "False": False, "nan": None, "NaN": None}
 _TEXT_FIELDS = ("type", "mime_type", "thumbnail", "video_url", "url")
 
@@ -60,7 +62,7 @@ def parse_literal(text: str):
 
 
 def _text(value, ok: list):
-    if value is None or isinstance(value, str):
+    if value is None or isinstance(value, str) and well_formed(value) == value:
         return value
     ok[0] = False
     return None

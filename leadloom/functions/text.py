@@ -56,3 +56,8 @@ def split_name(c) -> tuple[Column, Column]:
     first = F.coalesce(F.get(tokens, 0), F.lit(""))
     rest = F.array_join(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), " ")
     return first, F.coalesce(rest, F.lit(""))
+
+
+def well_formed(text: str) -> str:
+    """Text that can be stored as UTF-8: half a surrogate pair, as a cut reply may hold, becomes U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions import is_blank_or_null
 from leadloom.functions.classification import FALLBACK, classification_context, parse_reply
+from leadloom.functions.text import well_formed
 from leadloom.operators.ids import next_id_base, with_sequential_ids
 from leadloom.schemas import CONTACT_PROPERTIES
 from leadloom.session import scratch_path
@@ -154,8 +155,7 @@ def classify_audience(contexts_df: DataFrame, classifier: Callable[[str], str |
                     reply = classifier(text)
                 except Exception:
                     reply = None
-                if not isinstance(reply, str):
-                    reply = None
+                reply = well_formed(reply) if isinstance(reply, str) else None
                 replies.append(reply)
                 statuses.append("ok" if reply is not None else "error")
             yield pd.DataFrame({"context": pdf["context"], "response": replies, "status": statuses})

@@ -85,6 +85,8 @@ POST_SUBMISSIONS = (
     "time_to_create INT, sentiment STRING, target_audience STRING, video_type STRING"
 )
 
+CONTACT_PATCHES = "vid BIGINT, sent_at TIMESTAMP_NTZ, status_code INT, properties MAP<STRING, STRING>"
+
 OUTBOX = "request_key STRING, action STRING, vid BIGINT, properties MAP<STRING, STRING>"
 
 TABLES: dict[str, str] = {
@@ -100,6 +102,7 @@ TABLES: dict[str, str] = {
     "cursor_contact_pages": CURSOR_CONTACT_PAGES,
     "classifier_responses": CLASSIFIER_RESPONSES,
     "post_submissions": POST_SUBMISSIONS,
+    "contact_patches": CONTACT_PATCHES,
 }
 
 # The CRM contact properties the jobs read and write, in their stored order.

@@ -21,6 +21,7 @@ TABLES = (
     "cursor_contact_pages",
     "classifier_responses",
     "post_submissions",
+    "contact_patches",
 )
 
 
