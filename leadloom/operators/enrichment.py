@@ -196,10 +196,16 @@ def diff_enrichment(ctx: DataFrame, results: DataFrame, replies: DataFrame) -> D
     return joined.select("vid", changes.alias("changes")).filter(F.size("changes") > 0)
 
 
-def patch_records(diffs: DataFrame) -> DataFrame:
-    """One update record per contact with changes; the key is stable across reruns."""
+def patch_records(diffs: DataFrame, snapshot: int | None = None) -> DataFrame:
+    """One update record per contact with changes.
+
+    The key names the contact, the changes and the CRM ``snapshot`` they are changes to. A rerun gives the same
+    keys; another change, or one that a newer snapshot still lacks, is another request.
+    """
+    values = [F.coalesce(F.try_element_at("changes", F.lit(f)), F.lit("")) for f in ENRICHED_FIELDS]  # no change is ''
+    content = F.concat_ws("\u0001", F.lit("" if snapshot is None else str(snapshot)), *values)
     return diffs.select(
-        F.concat(F.lit("update:"), F.col("vid").cast("string")).alias("request_key"),
+        F.concat_ws(":", F.lit("update"), "vid", F.md5(content.cast("binary"))).alias("request_key"),
         F.lit("update").alias("action"),
         "vid",
         F.col("changes").alias("properties"),

@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-FAILED = "FAILED"
+SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
+#: Pages that a task holds before it hands them on.
+HELD_PAGES = 20
 
 Fetch = Callable[[str], "tuple[str, list | None]"]
+#: Items of one page (from 1) of a URL's list.
+PageProvider = Callable[[str, int], list]
 
 
 def landed_schema(item_ddl: str) -> str:
@@ -57,3 +61,46 @@ def fetch_by_key(keys: DataFrame, fetch: Fetch, item_ddl: str, target: str, part
 
     distinct.repartition(n, "requested_url").mapInPandas(call, schema).write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
+
+
+def fetch_pages(
+    batches: DataFrame, provider: PageProvider, item_ddl: str, target: str, page_size: int = 100, partitions: int | None = None
+) -> DataFrame:
+    """Fetch all pages of each batch's list (batch_id, requested_url) and land them at ``target``.
+
+    Pages are requested one after the other, up to the first with fewer than ``page_size`` items. A request that
+    raises, or returns items of another shape, lands as a row with status 'FAILED' and ends its own batch only.
+    Each task hands its pages on as it goes, so a long list needs no more memory than a short one.
+    """
+    spark = batches.sparkSession
+    schema = f"batch_id BIGINT, requested_url STRING, page_number INT, status STRING, fetched_at TIMESTAMP_NTZ, items ARRAY<{item_ddl}>"
+    shape = to_arrow_type(spark.createDataFrame([], schema).schema["items"].dataType)
+    columns = ["batch_id", "requested_url", "page_number", "status", "fetched_at", "items"]
+
+    def pages(batch_id, url):
+        number, more = 1, True
+        while more:
+            try:
+                items = list(provider(url, number))
+                pa.array([items], shape)
+                status, more = SUCCEEDED, len(items) >= page_size
+            except Exception:
+                status, items, more = FAILED, None, False
+            yield batch_id, url, number, status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), items
+            number += 1
+
+    def call(frames):
+        held = []
+        for frame in frames:
+            for batch_id, url in zip(frame["batch_id"], frame["requested_url"], strict=True):
+                for page in pages(batch_id, url):
+                    held.append(page)
+                    if len(held) == HELD_PAGES:
+                        yield pd.DataFrame(held, columns=columns)
+                        held = []
+        yield pd.DataFrame(held, columns=columns)
+
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = batches.select("batch_id", "requested_url").repartition(n, "batch_id")
+    spread.mapInPandas(call, schema).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(schema).parquet(target)

@@ -246,3 +246,14 @@ def next_posts_after_registration(posts: DataFrame, registered: DataFrame) -> Da
     cols = [F.when(hit, F.col(f"_r_{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in posts.columns]
     new = registered.filter(F.col("is_new")).drop("is_new")
     return merged.select(*cols).unionByName(new, allowMissingColumns=True).select(*posts.columns)
+
+
+def number_requests(requests: DataFrame) -> DataFrame:
+    """Request lists with gapless positions from 1: one row per service and URL, at the URL's earliest ``place``.
+
+    URLs are raw text; NULL and empty ones can't be requested.
+    """
+    first = requests.where("url <> ''").groupBy("service", "url").agg(F.min("place").alias("place"))
+    lined = with_sequential_ids(first, ["service", "place", "url"], "line", 0)
+    starts = lined.groupBy("service").agg(F.min("line").alias("start"))  # one row per service
+    return lined.join(F.broadcast(starts), "service").select("service", "url", (F.col("line") - F.col("start") + 1).cast("int").alias("position"))

@@ -34,3 +34,9 @@ def contact_snapshot_changes(
         snapshot_a = lo if snapshot_a is None else snapshot_a
         snapshot_b = hi if snapshot_b is None else snapshot_b
     return C.snapshot_changes(C.assemble_list_contacts(pages), snapshot_a, snapshot_b)
+
+
+def load_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts of the newest complete list snapshot, as lead sync and enrichment read them."""
+    pages = Tables(spark, data_dir).contact_pages
+    return C.snapshot_contacts(pages, C.newest_complete_snapshot(pages))[0]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
 from leadloom.functions.classification import keyword_classifier
+from leadloom.operators import audience_model as A
 from leadloom.operators import enrichment as EN
 from leadloom.operators import leads as L
 from leadloom.operators.fetch import Fetch, fetch_by_key
@@ -20,12 +21,13 @@ class EnrichmentRun:
     """The frames of one enrichment run after a lead sync.
 
     ``uploads`` are the leads the sync just created (no vid yet); ``replies`` are classifier replies
-    already landed for contexts.
+    already landed for contexts; ``snapshot`` is the CRM snapshot that ``contacts`` come from.
     """
 
     def __init__(self, contacts: DataFrame, uploads: DataFrame, profiles: DataFrame, responses: DataFrame,
-                 limit: int | None = EN.DEFAULT_LIMIT):
+                 limit: int | None = EN.DEFAULT_LIMIT, snapshot: int | None = None):
         self.contacts = contacts
+        self.snapshot = snapshot
         self.uploads = uploads
         self.profiles = profiles
         self.responses = responses
@@ -59,7 +61,7 @@ class EnrichmentRun:
 
     @cached_property
     def patches(self) -> DataFrame:
-        return EN.patch_records(self.diffs)
+        return EN.patch_records(self.diffs, self.snapshot)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -141,3 +143,9 @@ def apply_contact_changes(spark: SparkSession, data_dir: str, limit: int | None
     """CRM snapshot after the create and patch outboxes are applied."""
     run = EnrichmentRun.from_dir(spark, data_dir, limit)
     return EN.apply_contact_changes(run.contacts, L.create_records(run.uploads), run.patches)
+
+
+def label_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audiences of contacts that lack one, as a model of the classifier's landed replies gives them."""
+    t = Tables(spark, data_dir)
+    return A.label_contacts(t.contacts, A.learn_audiences(EN.landed_replies(t.classifier_responses)))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom import DEFAULT_AS_OF
+from leadloom.operators.enrichment import enrichment_queue
+from leadloom.operators.leads import lead_rollup, new_leads
 from leadloom.operators import posts as O
 from leadloom.sources.tables import Tables
 
@@ -57,3 +60,21 @@ def register_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts after applying hand-entered submissions."""
     t = Tables(spark, data_dir)
     return O.register_posts(t.posts, t.post_submissions)
+
+
+#: The services that requests are listed for.
+SERVICES = ("reactions", "post_details", "profiles")
+
+
+def work_lists(posts: DataFrame, engagers: DataFrame, contacts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What to ask each outside service for: reactions of due posts, details of new posts, and profiles."""
+    queue = O.scrape_queue(posts, as_of, None).select(F.lit("reactions").alias("service"), F.col("post_url").alias("url"), F.col("queue_rank").alias("place"))
+    details = O.unenriched_posts(posts).select(F.lit("post_details"), "post_url", "id")
+    people = enrichment_queue(contacts, new_leads(lead_rollup(engagers, posts), contacts), None)
+    return O.number_requests(queue.union(details).union(people.select(F.lit("profiles"), "lookup_url", "queue_pos")))
+
+
+def publish_work_lists(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The request lists of one run, none of them capped."""
+    t = Tables(spark, data_dir)
+    return work_lists(t.posts, t.engagers, t.contacts, as_of)

@@ -221,3 +221,18 @@ def snapshot_changes(contacts: DataFrame, snapshot_a, snapshot_b, properties=CON
     return both.select(
         "vid", change.alias("change"), F.when(change == "changed", diff).otherwise(empty).alias("fields")
     ).filter(F.col("change").isNotNull())
+
+
+def newest_complete_snapshot(pages: DataFrame) -> int | None:
+    """The highest id of a list snapshot that no failed or missing page cut short."""
+    return list_snapshot_pages(pages).where(~F.col("truncated")).agg(F.max("snapshot_id")).first()[0]
+
+
+def snapshot_contacts(pages: DataFrame, snapshot_id: int | None) -> tuple[DataFrame, DataFrame]:
+    """The contacts of one list snapshot, one row per vid, and its entries without a vid.
+
+    Where a vid repeats, its last entry counts as a whole. Without a snapshot both are empty.
+    """
+    found = assemble_list_contacts(pages.where(F.col("snapshot_id") == F.lit(snapshot_id)))
+    contacts = latest_per_vid(found.where("vid is not null")).select("vid", *CONTACT_PROPERTIES)
+    return contacts, found.where("vid is null")

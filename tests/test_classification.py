@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from leadloom.functions.classification import AUDIENCES, classification_context, keyword_classifier, parse_reply
+from leadloom.operators.enrichment import classify_audience
 
 
 def test_context_lines(spark):
@@ -34,6 +35,8 @@ def test_reply_rules(spark):
         ("ok", "[1, 2]", ("Other", "Other", False)),
         ("ok", None, ("Other", "Other", False)),
         ("error", '{"audience": "Marketing Agency"}', ("Other", "Other", False)),
+        # A made-up reply cut in the middle of an emoji.
+        ("ok", '{"audience": "Marketing Agency", "position": "CEO \\ud83d"}', ("Marketing Agency", "CEO \ufffd", True)),
     ]
     df = spark.createDataFrame([(s, r) for s, r, _ in replies], "status STRING, response STRING")
     got = [tuple(r[0]) for r in df.select(parse_reply(F.col("status"), F.col("response"))).collect()]
@@ -44,3 +47,11 @@ def test_keyword_classifier_answers_valid_json():
     for ctx in ["Company: Bridor Ventures\nTitle: Partner", "Company: None\nTitle: None", "Company: X Labs\nTitle: CEO"]:
         reply = json.loads(keyword_classifier(ctx))
         assert reply["audience"] in AUDIENCES
+
+
+def test_a_model_answer_that_cannot_be_stored_ends_no_job(spark):
+    # A made-up model whose answers break off inside an emoji.
+    contexts = spark.createDataFrame([("a",), ("b",)], "context STRING")
+    answers = {"a": '{"audience": "Other", "position": "\ud83d"}', "b": "\ud83d"}
+    rows = {r["context"]: tuple(r)[1:] for r in classify_audience(contexts, answers.get).collect()}
+    assert rows == {"a": ("Other", "\ufffd", "ok"), "b": ("Other", "Other", "ok")}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 
 from leadloom import schemas
-from leadloom.operators.fetch import FAILED, fetch_by_key
+from leadloom.operators.fetch import FAILED, fetch_by_key, fetch_pages
+from leadloom.plans.ingest import ReactionIngest, fetch_due_reactions
+from leadloom.sources.tables import Tables
 from leadloom.plans.enrichment import lookup_profiles, profile_lookup_requests
 from leadloom.sources import lookups as K
 
@@ -52,3 +54,45 @@ def test_profile_lookups_of_an_enrichment_run(spark, sf0001):
     landed = lookup_profiles(spark, sf0001, lambda url: ("NOT_FOUND", None), target)
     assert landed.count() == profile_lookup_requests(spark, sf0001).count()
     assert {r["status"] for r in landed.collect()} <= {"NOT_FOUND"}
+
+
+def reaction(url, i):
+    """A made-up reaction to ``url``."""
+    reactor = {"profile_url": f"https://social.test/in/{i}", "name": f"N{i}", "headline": None, "profile_pictures": {"small": "s"}}
+    return {"reaction_type": "LIKE", "reactor": reactor, "_metadata": {"post_url": url, "total_reactions": "250"}}
+
+
+def test_pages_are_fetched_until_a_short_one_and_failures_end_their_batch_only(spark):
+    # A made-up service: the URL tells how many reactions there are and which page fails.
+    def service(url, page):
+        total, broken = map(int, url.split("-"))
+        if page == broken:
+            raise RuntimeError("service down")
+        if page == -broken:
+            return [{"reactor": "no such shape"}]
+        return [reaction(url, i) for i in range(total)][100 * (page - 1) : 100 * page]
+
+    urls = ["200-0", "0-0", "4250-0", "250-2", "250--1", "99-0"]
+    batches = spark.createDataFrame(list(enumerate(urls)), "batch_id long, requested_url string")
+    target = tempfile.mkdtemp(prefix="landed-") + "/pages"
+    rows = fetch_pages(batches, service, schemas.REACTION_ITEM, target, partitions=2).collect()
+    pages = {url: [(r["page_number"], r["status"], r["items"] and len(r["items"])) for r in sorted(rows, key=lambda r: r["page_number"]) if r["requested_url"] == url] for url in urls}
+    assert pages["200-0"] == [(1, "SUCCEEDED", 100), (2, "SUCCEEDED", 100), (3, "SUCCEEDED", [])]
+    assert pages["0-0"] == [(1, "SUCCEEDED", [])]
+    assert pages["250-2"] == [(1, "SUCCEEDED", 100), (2, FAILED, None)]
+    assert pages["250--1"] == [(1, FAILED, None)]
+    assert pages["99-0"] == [(1, "SUCCEEDED", 99)]
+    assert len(pages["4250-0"]) == 43 and pages["4250-0"][-1][2] == 50
+
+
+def test_fetched_reactions_are_ingested_unchanged(spark, sf0001):
+    t = Tables(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="landed-") + "/pages"
+    landed = fetch_due_reactions(t.posts, t.reaction_pages, lambda url, page: [reaction(url, i) for i in range(100 if page == 1 else 3)], target)
+    posts = landed.select("requested_url").distinct().count()
+    assert posts and landed.count() == 2 * posts
+    assert landed.join(t.reaction_pages, "batch_id", "left_semi").count() == 0
+    run = ReactionIngest(spark.read.parquet(target), t.posts, t.scrapes, t.engagers, "2024-07-01 00:00:00")
+    report = run.report.collect()
+    assert len(report) == posts and {r["outcome"] for r in report} == {"logged"}
+    assert run.new_engagers.count() == 100 * posts

@@ -5,7 +5,9 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadloom.functions.literals import decode_text
+from pyspark.sql import functions as F
+
+from leadloom.functions.literals import decode_post_items, decode_text
 
 TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8"), max_size=12))
 ENTRY = st.fixed_dictionaries(
@@ -52,3 +54,10 @@ def test_unparsable_text():
     assert decode_text("[{'post': ")["ok"] is False
     assert decode_text("__import__('os')")["ok"] is False
     assert decode_text("{'post': 1}")["ok"] is False
+
+
+def test_half_an_emoji_makes_its_field_invalid(spark):
+    # A made-up payload whose text was cut inside an emoji.
+    df = spark.createDataFrame([(r"[{'post': {'url': '\ud83d'}, 'media': None}, {'post': {'url': 'u'}, 'media': None}]",)], "t STRING")
+    items = df.select(decode_post_items(F.col("t")).alias("d")).first()["d"]["items"]
+    assert [(i["post_url"], i["valid"]) for i in items] == [(None, False), ("u", True)]
