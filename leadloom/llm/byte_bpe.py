@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space next to other white space, or the mark used for splitting: such texts can't be split at single spaces.
 WIDE_SPACE = re.compile(r" \s|\s |^ | $|\0")
-#: Stretches of text, and states, that a worker keeps before it starts afresh.
-KEPT_WORDS, KEPT_STATES = 300_000, 300_000
+#: What a worker keeps before it starts afresh: bytes of encoded stretches, as many of earlier ones, and states.
+KEPT_BYTES, KEPT_STATES = 30_000_000, 250_000
+#: Bytes that an entry takes besides its text and ids.
+ENTRY = 200
 START = -1
 NEVER = 1 << 60
 
@@ -47,13 +49,13 @@ class Transducer:
                     self.nodes.append({})
                     self.ends.append(None)
             self.ends[node] = rank
-        self.pairs: dict[int, bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
         self.forget()
 
     def forget(self) -> None:
         # A state is a set of readings: (tokens not emitted yet, after the last emitted one; trie node).
         self.states, self.readings, self.steps, self.last = {}, [], {}, []
+        self.pairs = {}
         self.state((((START,), 0),))
 
     def state(self, readings: tuple) -> int:
@@ -131,14 +133,16 @@ class Transducer:
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
-        if len(self.readings) > KEPT_STATES:
-            self.forget()
-            self.pairs.clear()
         out, at = [], 0
         for byte in word:
             key = at << 8 | byte
             move = self.steps.get(key)
             if move is None:
+                if len(self.readings) > KEPT_STATES:  # in the middle of a word, too, however long it is
+                    readings = self.readings[at]
+                    self.forget()
+                    at = self.state(readings)
+                    key = at << 8 | byte
                 move = self.steps[key] = self.step(self.readings[at], byte)
             at, emitted = move
             out += emitted
@@ -152,52 +156,53 @@ class Encoder(dict):
         import regex
 
         super().__init__()
-        self.transducer, self.split, self.words = Transducer(ranks), regex.compile(pattern).findall, {}
-        self.earlier = {}  # stretches kept before the last fresh start; those still in use come back
+        self.transducer, self.pieces = Transducer(ranks), regex.compile(pattern).finditer
+        self.kept, self.earlier = 0, {}  # stretches kept before the last fresh start; those still in use come back
 
     def __missing__(self, stretch: str) -> bytes:
         packed = self.earlier.get(stretch)
         if packed is None:
-            packed = b"".join(map(self.word, self.split(stretch)))
+            packed = b"".join(self.word(piece.group()) for piece in self.pieces(stretch))
         if len(stretch) < 200:
             self[stretch] = packed
+            self.kept += ENTRY + len(stretch) + len(packed)
+            if self.kept > KEPT_BYTES:
+                self.earlier = dict(self)
+                self.clear()
+                self.kept = 0
         return packed
 
     def word(self, word: str) -> bytes:
-        packed = self.words.get(word)
-        if packed is None:
-            ids = self.transducer.encode(word.encode())
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(word) < 200:
-                self.words[word] = packed
-        return packed
+        ids = self.transducer.encode(word.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        if len(self) > KEPT_WORDS:
-            self.earlier = dict(self)
-            self.clear()
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
         if not text or WIDE_SPACE.search(text):
-            return b"".join(map(self.__getitem__, self.split(text)))
+            return b"".join(self[piece.group()] for piece in self.pieces(text))
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
     """doc_id, n_tokens and token_ids (little-endian unsigned 32-bit) of every whole text.
 
-    NULL and empty texts have no tokens. Other columns are ignored; repeated rows stay repeated.
+    With ``decoded``, the text read back from the ids follows, made by the same task. NULL and empty texts have no
+    tokens. Other columns are ignored; repeated rows stay repeated; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path)})
+    names = ["doc_id", "n_tokens", "token_ids", *(["decoded"] if decoded else [])]
 
     def run(batches):
         state = shared.value
         encoder = state.get("encoder") or state.setdefault("encoder", Encoder(state["ranks"], pattern))
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "token_ids"])
+            columns = [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array([decode(i, encoder.transducer.token) for i in ids], pa.string()))
+            yield pa.record_batch(columns, names=names)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, token_ids binary")
+    schema = "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if decoded else "")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
@@ -211,17 +216,19 @@ def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
         yield text
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str, chunk: int = 4096) -> DataFrame:
+def decode(packed: bytes, token: dict[int, bytes], chunk: int = 4096) -> str:
+    """The text of little-endian 32-bit ids, read ``chunk`` ids at a time."""
+    ids = memoryview(packed).cast("I")
+    return "".join(decode_stream(b"".join(map(token.__getitem__, ids[i : i + chunk])) for i in range(0, len(ids), chunk)))
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the text of ``token_ids``, to doc_id, n_tokens and token_ids."""
     shared = encoded.sparkSession.sparkContext.broadcast({r: t for t, r in read_ranks(ranks_path).items()})
 
     def run(batches):
-        token = shared.value.__getitem__
         for batch in batches:
-            texts = []
-            for packed in batch.column(2):
-                ids = memoryview(packed.as_py()).cast("I")
-                texts.append("".join(decode_stream(b"".join(map(token, ids[i : i + chunk])) for i in range(0, len(ids), chunk))))
+            texts = [decode(packed.as_py(), shared.value) for packed in batch.column(2)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "n_tokens", "token_ids").mapInArrow(run, "doc_id long, n_tokens long, token_ids binary, decoded string")

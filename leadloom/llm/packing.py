@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 
 CAPACITY = 2048
 END_ID = 1
-#: Words whose ids a worker keeps before it starts afresh.
-KEPT_WORDS = 1_000_000
+#: Bytes of words and their ids that a worker keeps before it starts afresh, and what an entry takes besides.
+KEPT_BYTES, ENTRY = 60_000_000, 200
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
+#: Marks that the tokenizer always takes apart from an ASCII word before them.
+STOPS = tuple(".,;:!?")
 #: str.split() also splits at these four, which the tokenizer takes for ordinary symbols.
 ODD_SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -36,22 +38,25 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.kept = tokenizer, tokenizer.model, 0
 
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             low = word.lower()
             ids = self[low] if low != word else pack_ids([t.id for t in self.model.tokenize(word)])
-        elif len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalpha():
+        elif word[-1:] in STOPS and word[:-1].isascii() and word[-2:-1].isalpha():  # beyond ASCII, lower case may join the mark
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(word) < 200:
+            self[word] = ids
+            self.kept += ENTRY + len(word) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.clear()
+            self.kept = 0
         words = SPACES.split(text) if ODD_SEPARATORS.search(text) else text.split()
         return b"".join(map(self.__getitem__, words))
 

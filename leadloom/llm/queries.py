@@ -22,8 +22,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, folder), ranks), ranks)
+    decoded = byte_bpe.encode_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

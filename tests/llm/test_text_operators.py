@@ -335,3 +335,36 @@ def test_pipeline_keeps_unrelated_texts_that_share_an_id(spark):
     docs = table(spark, [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, d), (None, b + " end"), (None, "alone"), (None, "alone"), (4, None), (5, "")])
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
     assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (2, b), (3, c), (3, d), (None, "alone"), (4, None), (5, "")])
+
+
+@needs_tokenizers
+def test_memory_stays_bounded_for_unbroken_text(monkeypatch):
+    import tiktoken
+    import tracemalloc
+
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoder = byte_bpe.Encoder(ranks, byte_bpe.PATTERN)
+    monkeypatch.setattr(byte_bpe, "KEPT_STATES", 5_000)
+    letters = random.Random(6).choices("abcdefgh", k=300_000)
+    text = "".join(letters)
+    tracemalloc.start()
+    ids = encoder.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(encoder.transducer.readings) <= 5_001 and peak < 60_000_000
+    part = "".join(letters[:20_000])  # the other library takes quadratic time
+    exact = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary(part)
+    assert encoder.encode(part) == struct.pack(f"<{len(exact)}I", *exact)
+    assert ids[: 4 * 3000] == encoder.encode(part)[: 4 * 3000]
+    assert byte_bpe.decode(ids, encoder.transducer.token) == text
+
+
+@needs_tokenizers
+def test_packing_gives_the_librarys_ids_for_marks_after_any_letter(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    words = packing.WordIds(tokenizer)
+    random.seed(7)
+    for text in ["BİLGİ.", *("".join(random.choices("abİIıß.,!?;: AÉσΣ̇'1", k=12)) for _ in range(3000))]:
+        assert words.encode(text) == packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), text
