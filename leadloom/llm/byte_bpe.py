@@ -23,10 +23,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space next to other white space, or the mark used for splitting: such texts can't be split at single spaces.
 WIDE_SPACE = re.compile(r" \s|\s |^ | $|\0")
 #: What a worker keeps before it starts afresh: bytes of encoded stretches, as many of earlier ones, and states.
-KEPT_BYTES, KEPT_STATES = 30_000_000, 250_000
+KEPT_BYTES, KEPT_STATES = 40_000_000, 250_000
 #: Bytes that an entry takes besides its text and ids.
 ENTRY = 200
 START = -1
+#: Keys of a state's readings and of the tokens that end a text there, beside those of its moves.
+READINGS, LAST = -1, -2
 NEVER = 1 << 60
 
 
@@ -53,18 +55,17 @@ class Transducer:
         self.forget()
 
     def forget(self) -> None:
-        # A state is a set of readings: (tokens not emitted yet, after the last emitted one; trie node).
-        self.states, self.readings, self.steps, self.last = {}, [], {}, []
-        self.pairs = {}
-        self.state((((START,), 0),))
-
-    def state(self, readings: tuple) -> int:
-        number = self.states.get(readings)
-        if number is None:
-            number = self.states[readings] = len(self.readings)
-            self.readings.append(readings)
-            self.last.append(next(tokens[1:] for tokens, node in readings if node == 0))
-        return number
+        # A state is a set of readings: (tokens not emitted yet, after the last emitted one; trie node). It is kept
+        # as its moves: for each byte met so far, the next state and the tokens emitted on the way.
+        self.states, self.pairs = {}, {}
+        self.start = self.state((((START,), 0),))
+
+    def state(self, readings: tuple) -> dict:
+        found = self.states.get(readings)
+        if found is None:
+            last = next(tokens[1:] for tokens, node in readings if node == 0)
+            found = self.states[readings] = {READINGS: readings, LAST: last}
+        return found
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge made this one; None for a single byte."""
@@ -106,7 +107,7 @@ class Transducer:
             self.pairs[key] = known
         return known
 
-    def step(self, readings: tuple, byte: int) -> tuple[int, tuple[int, ...]]:
+    def step(self, readings: tuple, byte: int) -> tuple[dict, tuple[int, ...]]:
         """The next state and the tokens emitted on the way."""
         after, whole = [], None
         for tokens, node in readings:  # the earliest start first, so equal sets of readings are equal tuples
@@ -118,13 +119,13 @@ class Transducer:
             if whole is None and (rank := self.ends[child]) is not None and self.stand_together(tokens[-1], rank):
                 whole = (*tokens, rank)
         after.append((whole, 0))
-        agreed = len(whole)
+        agreed = min([len(tokens) for tokens, _ in after])
         for tokens, _ in after:
             while tokens[:agreed] != whole[:agreed]:
                 agreed -= 1
         # The last emitted token matters only to a reading that goes on right after it. Else it is left
         # out of the state, which other texts then share.
-        if min(len(tokens) for tokens, _ in after) > agreed:
+        if all([len(tokens) > agreed for tokens, _ in after]):
             after = [((START, *tokens[agreed:]), node) for tokens, node in after]
         elif agreed > 1:
             after = [(tokens[agreed - 1 :], node) for tokens, node in after]
@@ -133,20 +134,19 @@ class Transducer:
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
-        out, at = [], 0
+        out, at = [], self.start
         for byte in word:
-            key = at << 8 | byte
-            move = self.steps.get(key)
+            move = at.get(byte)
             if move is None:
-                if len(self.readings) > KEPT_STATES:  # in the middle of a word, too, however long it is
-                    readings = self.readings[at]
+                if len(self.states) > KEPT_STATES:  # in the middle of a word, too, however long it is
+                    readings = at[READINGS]
                     self.forget()
                     at = self.state(readings)
-                    key = at << 8 | byte
-                move = self.steps[key] = self.step(self.readings[at], byte)
+                move = at[byte] = self.step(at[READINGS], byte)
             at, emitted = move
-            out += emitted
-        return out + list(self.last[at])
+            if emitted:
+                out += emitted
+        return [*out, *at[LAST]]
 
 
 class Encoder(dict):
@@ -156,13 +156,15 @@ class Encoder(dict):
         import regex
 
         super().__init__()
-        self.transducer, self.pieces = Transducer(ranks), regex.compile(pattern).finditer
+        self.transducer, compiled = Transducer(ranks), regex.compile(pattern)
+        self.split, self.pieces = compiled.findall, compiled.finditer
         self.kept, self.earlier = 0, {}  # stretches kept before the last fresh start; those still in use come back
 
     def __missing__(self, stretch: str) -> bytes:
         packed = self.earlier.get(stretch)
         if packed is None:
-            packed = b"".join(self.word(piece.group()) for piece in self.pieces(stretch))
+            pieces = self.split(stretch) if len(stretch) < 200 else (p.group() for p in self.pieces(stretch))
+            packed = b"".join([self.word(p) if len(p) == len(stretch) else self[p] for p in pieces])
         if len(stretch) < 200:
             self[stretch] = packed
             self.kept += ENTRY + len(stretch) + len(packed)

@@ -351,7 +351,7 @@ def test_memory_stays_bounded_for_unbroken_text(monkeypatch):
     ids = encoder.encode(text)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert len(encoder.transducer.readings) <= 5_001 and peak < 60_000_000
+    assert len(encoder.transducer.states) <= 5_001 and peak < 60_000_000
     part = "".join(letters[:20_000])  # the other library takes quadratic time
     exact = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary(part)
     assert encoder.encode(part) == struct.pack(f"<{len(exact)}I", *exact)
