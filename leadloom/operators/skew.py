@@ -24,3 +24,9 @@ def join_unique(rows: DataFrame, groups: DataFrame, hot: DataFrame, key: str) ->
     few = F.broadcast(groups.join(F.broadcast(hot), key))
     others = rows.join(F.broadcast(hot), key, "left_anti")
     return rows.join(few, key).unionByName(others.join(groups, key))
+
+
+def spread_nulls(key: str, row_id: str):
+    """The key as text; a NULL becomes a text of its own for each row, so that such rows meet nothing and don't
+    gather in one task of an outer join."""
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("none:"), F.col(row_id).cast("string")))

@@ -9,6 +9,8 @@ from leadloom.functions import contains_profile_path, url_key
 from leadloom.functions.classification import AUDIENCES, FALLBACK
 from leadloom.operators.enrichment import ENRICHED_FIELDS
 from leadloom.operators.leads import crm_keys
+from leadloom.operators.skew import spread_nulls
+from leadloom.schemas import LABEL_COLUMNS
 
 #: Updates older than this count as outdated unless a report is given another date.
 PATCHED_BEFORE = "2024-04-01 00:00:00"
@@ -104,3 +106,22 @@ def contact_history(patches: DataFrame) -> DataFrame:
     state = F.struct(*ENRICHED_FIELDS)
     changed = states.withColumn("same", F.lag(state).over(by_time).eqNullSafe(state)).where("not same")
     return changed.select("vid", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), *ENRICHED_FIELDS)
+
+
+def dashboard_engagements(engagers: DataFrame, posts: DataFrame, scrapes: DataFrame, contacts: DataFrame, patches: DataFrame) -> DataFrame:
+    """Every engagement of a personal profile with a known post: its time, the post's labels, and the audience that the
+    CRM gave the person at that time. Later updates never change it.
+    """
+    labels = ["post_type", *(c for c in LABEL_COLUMNS if c != "time_to_create")]
+    known = posts.where("post_url is not null").groupBy("post_url").agg(F.min_by(F.struct(F.col("id").alias("post_id"), *labels), "id").alias("post"))
+    rows = engagers.where(contains_profile_path("linkedin_url")).select("id", "scrape_id", "engagement_type", "post_url", url_key("linkedin_url").alias("url_key"))
+    rows = rows.join(known, "post_url").select("id", "scrape_id", "engagement_type", "url_key", "post.*")
+
+    runs = scrapes.select(F.col("id").cast("string").alias("run"), F.col("ran_at").alias("engaged_at"))
+    rows = rows.withColumn("run", spread_nulls("scrape_id", "id")).join(runs, "run", "left")
+    vids = contacts.where("hs_linkedin_url is not null").groupBy(url_key("hs_linkedin_url").alias("url_key")).agg(F.min("vid").alias("vid"))
+    rows = rows.join(vids, "url_key", "left").withColumn("person", spread_nulls("vid", "id"))
+    periods = contact_history(patches).select(F.col("vid").cast("string").alias("person"), "valid_from", "valid_to", F.col("engager_audience").alias("audience"))
+    # Periods don't overlap, so each engagement meets one at most.
+    then = (rows["person"] == periods["person"]) & (F.col("engaged_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("engaged_at") < F.col("valid_to")))
+    return rows.join(periods, then, "left").select("id", "url_key", "vid", "post_id", "engaged_at", "engagement_type", "audience", *labels)

@@ -54,3 +54,9 @@ def company_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the CRM said about each contact in each period."""
     return T.contact_history(Tables(spark, data_dir).contact_patches)
+
+
+def publish_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's table: every engagement with its post's labels and the person's audience at that time."""
+    t = Tables(spark, data_dir)
+    return T.dashboard_engagements(t.engagers, t.posts, t.scrapes, t.contacts, t.contact_patches)

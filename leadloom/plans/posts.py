@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadloom import DEFAULT_AS_OF
 from leadloom.operators.enrichment import enrichment_queue
 from leadloom.operators.leads import lead_rollup, new_leads
+from leadloom.operators import performance as V
 from leadloom.operators import posts as O
 from leadloom.sources.tables import Tables
 
@@ -78,3 +79,14 @@ def publish_work_lists(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     """The request lists of one run, none of them capped."""
     t = Tables(spark, data_dir)
     return work_lists(t.posts, t.engagers, t.contacts, as_of)
+
+
+def content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which formats, tones and target audiences earn reactions."""
+    return V.content_performance(Tables(spark, data_dir).posts)
+
+
+def predict_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reactions to expect of each post that was never scraped."""
+    posts = Tables(spark, data_dir).posts
+    return V.expect_reactions(posts.where("scrape_count = 0"), V.learn_reactions(posts))
