@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -142,6 +143,7 @@ class Transducer:
                     readings = at[READINGS]
                     self.forget()
                     at = self.state(readings)
+                    gc.collect()  # states lead to each other, so nothing else frees the old ones
                 move = at[byte] = self.step(at[READINGS], byte)
             at, emitted = move
             if emitted:
@@ -195,13 +197,17 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, d
 
     def run(batches):
         state = shared.value
-        encoder = state.get("encoder") or state.setdefault("encoder", Encoder(state["ranks"], pattern))
-        for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            columns = [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
-            if decoded:
-                columns.append(pa.array([decode(i, encoder.transducer.token) for i in ids], pa.string()))
-            yield pa.record_batch(columns, names=names)
+        gc.disable()  # it would visit all states again and again; the transducer frees them when it starts afresh
+        try:
+            encoder = state.get("encoder") or state.setdefault("encoder", Encoder(state["ranks"], pattern))
+            for batch in batches:
+                ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
+                columns = [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([decode(i, encoder.transducer.token) for i in ids], pa.string()))
+                yield pa.record_batch(columns, names=names)
+        finally:
+            gc.enable()
 
     schema = "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if decoded else "")
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, schema)
