@@ -2,9 +2,11 @@
 
 The pieces of an existing vocabulary form a lattice over each word. A forward recursion in log space adds
 up the probabilities of all paths. The vocabulary's own scores give the pieces' first probabilities;
-rounds of expectation maximisation over all distinct training words fit them to the corpus. A training word
-is also a path of its own, as likely as it is frequent, less a discount that pays for the other paths. Words
-are independent of each other, so each distinct word is scored once and a text's score is their sum.
+rounds of expectation maximisation over all distinct training words fit them to the corpus. Words are
+independent of each other, so each distinct word is scored once and a text's score is their sum.
+
+A second score mixes the lattice with word counts: there a training word is also a path of its own, as likely
+as it is frequent, less a discount that pays for the other paths.
 """
 
 from __future__ import annotations
@@ -190,8 +192,9 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     Words are separated by ASCII white space, A-Z count as a-z, and every text ends with an end token.
     n_tokens, n_known (tokens that training texts have), train_tokens; ``base_score``, the log10
-    probability by smoothed word counts; ``score``, that by the lattice model. NULL and empty texts consist
-    of the end token.
+    probability by smoothed word counts; ``score``, that by the lattice alone; ``mixed_score``, that by the lattice
+    and the counts of whole words together. NULL and empty texts consist of the end token. Repeated rows stay
+    repeated, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce("train", F.lit(False)).alias("train"))
@@ -211,17 +214,19 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
             for at in range(0, len(batch), AT_ONCE):
                 part = batch.slice(at, AT_ONCE)
                 spelled, n = lattice.score(part.column(0).to_pylist()) * LOG10, part.column(1).to_numpy()
+                mixed = spelled
                 if seen:
                     with np.errstate(divide="ignore"):
-                        spelled = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 0) / seen), spelled + math.log(DISCOUNT * distinct / seen))
-                yield pa.record_batch([*part.columns, pa.array(spelled / LOG10 + go_on)], names=["word", "n", "n_all", "score"])
+                        mixed = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 0) / seen), spelled + math.log(DISCOUNT * distinct / seen))
+                scores = [pa.array(x / LOG10 + go_on) for x in (spelled, mixed)]
+                yield pa.record_batch([*part.columns, *scores], names=["word", "n", "n_all", "score", "mixed_score"])
 
-    scored = stored(words.mapInArrow(score_words, "word binary, n long, n_all long, score double"), "word-scores")
+    scored = stored(words.mapInArrow(score_words, "word binary, n long, n_all long, score double, mixed_score double"), "word-scores")
     base = lambda n: math.log10((n + 1) / (tokens + kinds + 1))
     # The smallest power of two that few enough words reach.
     sizes = {r[0]: r[1] for r in scored.groupBy(F.floor(F.log2("n_all")).cast("int")).count().collect()}
     power = next(p for p in range(65) if sum(n for size, n in sizes.items() if size >= p) <= FREQUENT)
-    frequent = scored.where(F.floor(F.log2("n_all")) >= power).select("word", "n", "score").toArrow()
+    frequent = scored.where(F.floor(F.log2("n_all")) >= power).select("word", "n", "score", "mixed_score").toArrow()
     shared = spark.sparkContext.broadcast({"table": frequent})
 
     def score_docs(batches):
@@ -230,7 +235,8 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
             table = state.pop("table")
             n = np.append(table.column("n").to_numpy(), 0)
             state["rows"] = {w: i for i, w in enumerate(table.column("word").to_pylist())}
-            state["values"] = np.stack([n > 0, np.log10((n + 1) / (tokens + kinds + 1)), np.append(table.column("score").to_numpy(), 0)], 1)
+            scores = [np.append(table.column(c).to_numpy(), 0) for c in ("score", "mixed_score")]
+            state["values"] = np.stack([n > 0, np.log10((n + 1) / (tokens + kinds + 1)), *scores], 1)
             state["values"][-1] = 0  # words that aren't here are added by the join
         rows, values = state["rows"], state["values"]
         number = TaskContext.get().partitionId() << 40
@@ -239,18 +245,18 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = (text.as_py() or b"").lower().split()
                 at = [rows.get(w, -1) for w in found]
-                known, low, score = values[at].sum(axis=0) if at else (0, 0, 0)
+                known, low, score, mixed = values[at].sum(axis=0) if at else (0, 0, 0, 0)
                 # A space can't be in a word, so these rows meet no word and are spread evenly.
-                out.append((number, doc_id, b" %d" % number, 0, len(found) + 1, int(known) + (ends > 0), low + base(ends), score + stop))
+                out.append((number, doc_id, b" %d" % number, 0, len(found) + 1, int(known) + (ends > 0), low + base(ends), score + stop, mixed + stop))
                 if rare := Counter(w for w, i in zip(found, at, strict=True) if i < 0):
-                    out += [(number, doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
+                    out += [(number, doc_id, w, n, 0, 0, 0.0, 0.0, 0.0) for w, n in rare.items()]
                 number += 1
-            kinds_ = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            columns = list(zip(*out, strict=True)) or [()] * 8
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds_, strict=True)], names=["row", "doc_id", "word", "times", "n_tokens", "known", "base", "lattice"])
+            kinds_ = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+            columns = list(zip(*out, strict=True)) or [()] * 9
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds_, strict=True)], names=["row", "doc_id", "word", "times", "n_tokens", "known", "base", "lattice", "mixed"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(score_docs, "row long, doc_id long, word binary, times long, n_tokens long, known long, base double, lattice double")
-    joined = parts.join(scored.where(F.floor(F.log2("n_all")) < power).select("word", "n", "score"), "word", "left")
+    parts = docs.select("doc_id", "text").mapInArrow(score_docs, "row long, doc_id long, word binary, times long, n_tokens long, known long, base double, lattice double, mixed double")
+    joined = parts.join(scored.where(F.floor(F.log2("n_all")) < power).select("word", "n", "score", "mixed_score"), "word", "left")
     counted = F.coalesce("n", F.lit(0))
     rare = F.when(F.col("times") > 0, F.log10((counted + 1) / F.lit(float(tokens + kinds + 1))) * F.col("times")).otherwise(0.0)
     return joined.groupBy("row", "doc_id").agg(
@@ -259,4 +265,5 @@ def score_texts(docs: DataFrame, model_path: str) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.sum(F.col("base") + rare).alias("base_score"),
         F.sum(F.col("lattice") + F.coalesce(F.col("score") * F.col("times"), F.lit(0.0))).alias("score"),
+        F.sum(F.col("mixed") + F.coalesce(F.col("mixed_score") * F.col("times"), F.lit(0.0))).alias("mixed_score"),
     ).drop("row")

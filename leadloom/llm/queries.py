@@ -54,7 +54,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of each document by word counts and by the subword lattice."""
     docs = documents(spark, folder).select("doc_id", "text", (fold("doc_id", 7) != 2).alias("train"))
     scored = lattice.score_texts(docs, tokenizer_file("piece_bpe_32k.model"))
-    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -303,11 +303,19 @@ def test_likelihoods_count_words_right(spark, monkeypatch, frequent):
     words = {i: (t or "").encode().lower().split() + [None] for i, t in texts.items()}
     counts = collections.Counter(w for i in words if i % 4 for w in words[i])
     n, kinds = sum(counts.values()), len(counts)
+    # The same fit in one process: all distinct training words at once.
+    known = [w for w in counts if w is not None]
+    model = lattice.Lattice(*lattice.read_pieces(tokenizer_file("piece_bpe_32k.model")))
+    for _ in range(lattice.ROUNDS):
+        seen = model.expected(known) + 0.01
+        model = lattice.Lattice(model.pieces, np.log(seen / seen.sum()))
+    go_on, stop = (math.log10((k + 1) / (n + 2)) for k in (n - counts[None], counts[None]))
     for r in lattice.score_texts(docs, tokenizer_file("piece_bpe_32k.model")).collect():
         own = words[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (n + kinds + 1)) for w in own))
-        assert math.isfinite(r["score"]) and r["score"] < 0
+        assert r["score"] == pytest.approx(sum(model.score(own[:-1])) + go_on * (len(own) - 1) + stop, rel=1e-4)
+        assert math.isfinite(r["mixed_score"]) and r["mixed_score"] < 0
 
 
 @needs_tokenizers
