@@ -47,6 +47,22 @@ def test_top_k_equals_brute_force(spark, width):
     assert got == sorted(want)
 
 
+def test_top_k_moves_blocks_by_shuffle_and_keeps_lengths_apart(spark, monkeypatch):
+    # Small blocks, so that queries fill several groups and each part of the candidates has many blocks.
+    for name, value in {"CANDIDATES": 20, "QUERIES": 8, "HELD": 100, "PARTS": 3}.items():
+        monkeypatch.setattr(top_k, name, value)
+    draw = np.random.default_rng(0)
+    vectors = [(i, draw.integers(-400, 500, 2 + i % 3 % 2).tolist()) for i in range(300)]
+    rows = table(spark, vectors, "id long, vector array<long>")
+    found = top_k.top_k(rows.where("id % 5 = 0"), rows, 4)
+    want = []
+    for q, x in vectors[::5]:
+        best = sorted((-int(np.dot(x, y)), i) for i, y in vectors if i != q and len(x) == len(y))[:4]
+        want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_top_k_leaves_out_unusable_vectors(spark):
     rows = table(spark, [(0, [0.5]), (1, None), (2, [None]), (3, [math.nan]), (4, [math.inf]), (5, [-0.001]), (None, [1.0])], "vec_id long, v array<double>")
     usable = top_k.integer_vectors(rows, "vec_id", "v", 256)
