@@ -70,7 +70,8 @@ def fetch_pages(
 
     Pages are requested one after the other, up to the first with fewer than ``page_size`` items. A request that
     raises, or returns items of another shape, lands as a row with status 'FAILED' and ends its own batch only.
-    Each task hands its pages on as it goes, so a long list needs no more memory than a short one.
+    Each task hands its pages on as it goes, so a long list needs no more memory than a short one. It takes batches with
+    neighbouring numbers in their order, so a provider that keeps lists in that order can read them in one go.
     """
     spark = batches.sparkSession
     schema = f"batch_id BIGINT, requested_url STRING, page_number INT, status STRING, fetched_at TIMESTAMP_NTZ, items ARRAY<{item_ddl}>"
@@ -101,6 +102,6 @@ def fetch_pages(
         yield pd.DataFrame(held, columns=columns)
 
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = batches.select("batch_id", "requested_url").repartition(n, "batch_id")
+    spread = batches.select("batch_id", "requested_url").repartitionByRange(n, "batch_id").sortWithinPartitions("batch_id")
     spread.mapInPandas(call, schema).write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)

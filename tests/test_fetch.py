@@ -85,6 +85,22 @@ def test_pages_are_fetched_until_a_short_one_and_failures_end_their_batch_only(s
     assert len(pages["4250-0"]) == 43 and pages["4250-0"][-1][2] == 50
 
 
+def test_a_task_fetches_neighbouring_batches_in_their_order(spark):
+    served = []
+
+    # A made-up service: the reaction type tells how many requests the task made before.
+    def service(url, page):
+        served.append(url)
+        return [reaction(url, 0) | {"reaction_type": str(len(served) - 1)}]
+
+    batches = spark.createDataFrame([(i, f"u{i}") for i in (*range(1, 40, 2), *range(0, 40, 2))], "batch_id long, requested_url string")
+    target = tempfile.mkdtemp(prefix="landed-") + "/pages"
+    rows = fetch_pages(batches, service, schemas.REACTION_ITEM, target, partitions=3).orderBy("batch_id").collect()
+    before = [int(r["items"][0]["reaction_type"]) for r in rows]
+    assert len(before) == 40 and before.count(0) <= 3
+    assert all(b in (0, a + 1) for a, b in zip(before, before[1:]))
+
+
 def test_fetched_reactions_are_ingested_unchanged(spark, sf0001):
     t = Tables(spark, sf0001)
     target = tempfile.mkdtemp(prefix="landed-") + "/pages"
