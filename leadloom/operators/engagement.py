@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions import contains_profile_path, url_key
-from leadloom.operators.ids import with_sequential_ids
-from leadloom.sources.paging import list_pages
+from leadloom.operators.overlap import shared_members
 
 NOT_IN_CRM = "Not in CRM"
 UNKNOWN_AUDIENCE = "Unknown"
@@ -179,59 +178,11 @@ def new_engagers_by_day(engagers: DataFrame, scrapes: DataFrame) -> DataFrame:
 
 
 def engager_overlap(engagers: DataFrame, posts: DataFrame, min_shared: int = 25) -> DataFrame:
-    """Pairs of posts sharing at least ``min_shared`` engaged people, with Jaccard similarity.
-
-    Exact, without enumerating every pair of posts a person engaged with. Under a global order of
-    people (rarest first), two sets sharing at least t people must share someone among each set's
-    first |set| - t + 1 members, so candidate pairs come only from those prefixes, where popular
-    people (the hot keys) rarely appear. Candidates are then verified by an exact join count that
-    walks the smaller post of each pair.
-    """
-    t = int(min_shared)
-    members = person_posts(engagers, posts, ("id",)).select(F.col("id").alias("post"), "url_key").distinct()
-    sizes = members.groupBy("post").agg(F.count(F.lit(1)).alias("size"))
-    freq = members.groupBy("url_key").agg(F.count(F.lit(1)).alias("freq"))
-    eligible = members.join(sizes.filter(F.col("size") >= t), "post").join(freq, "url_key")
-    # Rank inside each post without a window per post (a hot post would be one sorted task): dense
-    # global ranks from a range-partitioned sort. A post's prefix is the run of global ranks from
-    # its first one, listed in chunks and matched on the (unique) rank.
-    ranked = with_sequential_ids(eligible, [F.col("post"), F.col("freq"), F.col("url_key")], "_g", 0)
-    runs = ranked.groupBy("post").agg(
-        F.min("_g").alias("_g0"), (F.min("size") - F.lit(t) + 1).cast("int").alias("_len")
-    )
-    wanted = list_pages(runs, ["post"], "_len", "_g0", name="_i").select(
-        (F.col("_g0") + F.col("_i") - 1).alias("_g")
-    )
-    prefix = ranked.join(wanted, "_g").select("post", "url_key")
-    a = prefix.select(F.col("post").alias("post_a"), "url_key")
-    b = prefix.select(F.col("post").alias("post_b"), "url_key")
-    candidates = a.join(b, "url_key").filter(F.col("post_a") < F.col("post_b")).select("post_a", "post_b").distinct()
-    # Verify each candidate by walking the members of its smaller post and probing the larger one
-    # on (post, person): the largest (hot) post is only ever probed, never expanded.
-    sa = sizes.select(F.col("post").alias("post_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("post").alias("post_b"), F.col("size").alias("size_b"))
-    sized = candidates.join(sa, "post_a").join(sb, "post_b")
-    a_smaller = F.col("size_a") <= F.col("size_b")
-    oriented = sized.select(
-        "post_a",
-        "post_b",
-        "size_a",
-        "size_b",
-        F.when(a_smaller, F.col("post_a")).otherwise(F.col("post_b")).alias("_small"),
-        F.when(a_smaller, F.col("post_b")).otherwise(F.col("post_a")).alias("_large"),
-    )
-    walk = members.select(F.col("post").alias("_small"), "url_key")
-    probe = members.select(F.col("post").alias("_large"), "url_key")
-    shared = (
-        oriented.join(walk, "_small")
-        .join(probe, ["_large", "url_key"])
-        .groupBy("post_a", "post_b", "size_a", "size_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= t)
-    )
-    return shared.select(
-        "post_a",
-        "post_b",
+    """Pairs of posts sharing at least ``min_shared`` engaged people, with Jaccard similarity."""
+    members = person_posts(engagers, posts, ("id",)).select(F.col("id").alias("set"), F.col("url_key").alias("member")).distinct()
+    return shared_members(members, int(min_shared)).select(
+        F.col("set_a").alias("post_a"),
+        F.col("set_b").alias("post_b"),
         "shared",
         "size_a",
         "size_b",
