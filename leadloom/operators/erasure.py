@@ -34,7 +34,7 @@ def is_personal(name: str, columns: list[str]) -> bool:
 
 def url_mark(url) -> Column:
     """NULL for a missing or blank URL."""
-    bare = F.regexp_replace(url_key(url), "/+$", "")
+    bare = F.rtrim(url_key(url), F.lit("/"))
     return F.when(bare != "", F.concat(F.lit("url:"), bare))
 
 

@@ -65,7 +65,7 @@ def resolve_people(engagers: DataFrame, contacts: DataFrame) -> DataFrame:
     profiles = with_sequential_ids(keys, ["url_key"], "id", 0).checkpoint()
     total = profiles.count()
 
-    bare = profiles.select("url_key", F.regexp_replace("url_key", "/+$", "").alias("mark"))
+    bare = profiles.select("url_key", F.rtrim("url_key", F.lit("/")).alias("mark"))
     marks = same_person_marks(engagers).where("mark is not null").distinct().union(bare)
     marked = marks.join(profiles.select("url_key", "id"), "url_key").select("id", "mark").checkpoint()
     shared = marked.groupBy("mark").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").checkpoint()

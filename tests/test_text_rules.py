@@ -19,6 +19,14 @@ def test_url_key_maps_single_characters(spark):
     assert rows.select(url_key("url")).first()[0] == "in/\u03bf\u03c3"
 
 
+def test_url_key_strips_white_space_without_a_search(spark):
+    space = "".join(c for c in map(chr, range(0x11000)) if c.isspace())
+    texts = [f"{space}In/a{space}b{space}", space, "", None, "\u200bx\u200b", "a//"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, url STRING").select("i", url_key("url").alias("k"))
+    assert [r["k"] for r in rows.orderBy("i").collect()] == [t and t.strip().lower() for t in texts]
+    assert "regexp" not in rows._jdf.queryExecution().toString()
+
+
 def test_replies_must_be_json(spark):
     good = '{"audience": "Other", "position": null}'
     texts = [good, good.replace('"', "'"), good + " thanks", '{"audience": NaN}', "[]", "", None]
