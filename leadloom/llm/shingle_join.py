@@ -3,13 +3,16 @@
 Two documents link when their sets of shingles have a Jaccard similarity of at least the threshold.
 
 1. Documents with the same set are one node from the start.
-2. Each set lists its rarest shingles; two sets that link share one of these. Shingles that at least two
-   sets list bring the sets together as candidates.
-3. Candidates are checked against a leader, whose shingles have an inverted list each: lists of the
+2. Each set lists its rarest shingles; two sets that link share one of these. Sets that list a shingle
+   together are candidates. Of several shingles listed by the same sets, one is enough.
+3. Sketches of a fixed size give a lower bound of how many shingles two sets don't share. Candidates for
+   which it is too high are dropped where they meet, so only the others' sets are sent anywhere.
+4. Those are checked against a leader, whose shingles have an inverted list each: lists of the
    required overlap's order in number are set aside as long ones, the others are merged with a heap, and
    documents that occur often enough are looked up in the long lists (DivideSkip).
-4. Sets that are already connected needn't be compared any more, so a large group of near copies costs
-   one comparison for each copy. All other candidates are compared pair by pair: nothing is left out.
+5. First each set is compared with its list's leader and its nearest neighbour, then with all candidates to
+   which it isn't connected yet. A large group of near copies so costs few comparisons for each copy, and
+   nothing is left out.
 """
 
 from __future__ import annotations
@@ -33,9 +36,13 @@ WORDS, PERCENT = 5, 75
 #: the corpus. They only order shingles, so sharing them costs time, never a link.
 SLOTS = 1 << 22
 #: Bits that tell which sets are wanted; the same holds for them.
-WANTED = 1 << 22
-#: Listed shingles in a bucket, and members compared with a leader at once.
-BUCKET, MEMBERS = 400_000, 256
+WANTED = 1 << 25
+#: Listed shingles in a bucket, members compared with a leader at once, and sets whose sketches are.
+BUCKET, MEMBERS, BLOCK = 400_000, 256, 1024
+#: Bits of a sketch, each the parity of the shingles that fall on it.
+SKETCH = 2048
+#: Steps by which sizes are rounded while shingles are brought together, so that a byte holds one.
+STEPS = np.unique(np.floor(1.07 ** np.arange(275)).astype(np.int64))
 #: Weight of a heap step against a binary search, by which lists count as long.
 MU = 0.0085
 STRIDES = (2 * np.random.default_rng(5).integers(1, 1 << 62, WORDS, np.int64) + 1).astype(np.uint64)
@@ -68,6 +75,12 @@ def needed(a: int, b: int) -> int:
     return (PERCENT * (a + b) + 99 + PERCENT) // (100 + PERCENT)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Two sets' sketches differ in no more bits than there are shingles in only one of the sets."""
+    places = (shingles >> np.uint64(40)).astype(np.int64) % SKETCH
+    return np.packbits((np.bincount(places, minlength=SKETCH) & 1).astype(bool)).tobytes()
+
+
 def sets_of(batches):
     """Pairs of batch and shingle sets, some hundred texts at a time."""
     from xxhash import xxh3_64_intdigest
@@ -84,7 +97,8 @@ def slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set and n_shingles of each document, and in extra rows the partition's counters."""
+    """doc_id, set, n_shingles and sketch of each document, and in extra rows the partition's counters."""
+    columns = ["doc_id", "set", "n_shingles", "sketch", "counts"]
 
     def run(batches):
         counts = np.zeros(SLOTS, np.uint32)
@@ -92,12 +106,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for shingles in sets:
                 np.add.at(counts, slots(shingles), 1)
             names = [set_name(s) if len(s) else None for s in sets]
-            yield pa.record_batch([part.column(0), pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(part), pa.binary())], names=["doc_id", "set", "n_shingles", "counts"])
+            yield pa.record_batch([part.column(0), pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()), pa.nulls(len(part), pa.binary())], names=columns)
         if counts.any():
             blocks = [zlib.compress(b.tobytes(), 1) for b in counts.reshape(16, -1)]
-            yield pa.record_batch([pa.nulls(16, pa.int64()), pa.array(range(16), pa.int64()), pa.nulls(16, pa.int64()), pa.array(blocks, pa.binary())], names=["doc_id", "set", "n_shingles", "counts"])
+            yield pa.record_batch([pa.nulls(16, pa.int64()), pa.array(range(16), pa.int64()), pa.nulls(16, pa.int64()), pa.nulls(16, pa.binary()), pa.array(blocks, pa.binary())], names=columns)
 
-    return docs.mapInArrow(run, "doc_id long, set long, n_shingles long, counts binary")
+    return docs.mapInArrow(run, "doc_id long, set long, n_shingles long, sketch binary, counts binary")
 
 
 def frequencies(described: DataFrame) -> np.ndarray:
@@ -115,10 +129,11 @@ def frequencies(described: DataFrame) -> np.ndarray:
 
 
 def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
-    """shingle, set, size and rest for every listed shingle by which sets could link.
+    """shingle and set for every listed shingle by which sets could link.
 
-    ``rest`` counts the set's shingles from this one on, in order of frequency. Two sets that link have
-    their first common shingle where both rests hold the needed overlap, so other meetings are dropped.
+    A shingle's rest counts the set's shingles from this one on, in order of frequency. Two sets that link
+    have their first common shingle where both rests hold the needed overlap, so other meetings are dropped.
+    Half of a shingle's name chooses its bucket and the other half is sent; few shingles share both.
     """
 
     def list_rare(batches):
@@ -127,11 +142,11 @@ def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
 
         def flush():
             shingles, names, sizes, rests = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            bucket = (shingles >> np.uint64(20)) % np.uint64(buckets)
+            bucket = (shingles & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             rows = [(b, order[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
-            columns = [pa.array([b for b, _ in rows], pa.int64())] + [pa.array([x[at].tobytes() for _, at in rows], pa.binary()) for x in (shingles, names, sizes, rests)]
+            columns = [pa.array([b for b, _ in rows], pa.int64())] + [pa.array([x[at].tobytes() for _, at in rows], pa.binary()) for x in ((shingles >> np.uint64(32)).astype(np.uint32), names, rounded(sizes), rounded(rests))]
             return pa.record_batch(columns, names=["bucket", "shingles", "sets", "sizes", "rests"])
 
         for _, sets in sets_of(batches):
@@ -153,22 +168,29 @@ def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
             yield flush()
 
     def meet(batches):
+        low, high = STEPS, np.append(STEPS[1:] - 1, 1 << 50)
         by_bucket: dict[int, list] = {}
         for batch in batches:
             for bucket, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                by_bucket.setdefault(bucket, []).append([np.frombuffer(x, t) for x, t in zip(packed, (np.uint64, np.int64, np.int32, np.int32), strict=True)])
-        for parts in by_bucket.values():
+                by_bucket.setdefault(bucket, []).append([np.frombuffer(x, t) for x, t in zip(packed, (np.uint32, np.int64, np.uint8, np.uint8), strict=True)])
+        for bucket, parts in by_bucket.items():
             columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
             order = np.lexsort((columns[1], columns[0]))
             shingles, sets, sizes, rests = (c[order] for c in columns)
+            sizes, rests = low[sizes], high[rests]
             new = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))
             for together in (False, True):  # first one row per set, then those that have company
                 keep = company(shingles, sizes, rests) if together else new
                 shingles, sets, sizes, rests = shingles[keep], sets[keep], sizes[keep], rests[keep]
-            yield pa.record_batch([pa.array(x) for x in (shingles.view(np.int64), sets, sizes, rests)], names=["shingle", "set", "size", "rest"])
+            yield pa.record_batch([pa.array(shingles.astype(np.int64) + (bucket << 32)), pa.array(sets)], names=["shingle", "set"])
 
     packed = docs.mapInArrow(list_rare, "bucket long, shingles binary, sets binary, sizes binary, rests binary")
-    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, set long, size int, rest int")
+    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, set long")
+
+
+def rounded(sizes: np.ndarray) -> np.ndarray:
+    """The number of the step that each size has reached."""
+    return (np.searchsorted(STEPS, sizes, side="right") - 1).astype(np.uint8)
 
 
 def company(shingles: np.ndarray, sizes: np.ndarray, rests: np.ndarray) -> np.ndarray:
@@ -183,7 +205,7 @@ def company(shingles: np.ndarray, sizes: np.ndarray, rests: np.ndarray) -> np.nd
         if away == 32:
             keep |= np.isin(shingles, shingles[same])
         else:
-            close = (100 + PERCENT) * np.minimum(rests[same], rests[other]).astype(np.int64) >= PERCENT * (sizes[same].astype(np.int64) + sizes[other])
+            close = (100 + PERCENT) * np.minimum(rests[same], rests[other]) >= PERCENT * (sizes[same] + sizes[other])
             keep[same[close]] = keep[other[close]] = True
     return keep
 
@@ -191,19 +213,20 @@ def company(shingles: np.ndarray, sizes: np.ndarray, rests: np.ndarray) -> np.nd
 def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """set and its packed shingles, for the sets in ``wanted`` (and a few others). Each task sends a set
     once, so copies in several tasks repeat it."""
-    bits = np.zeros(WANTED, bool)
     slot = F.pmod("set", F.lit(WANTED))
-    # At most WANTED rows.
-    bits[[r[0] for r in wanted.select(slot.cast("int")).distinct().collect()]] = True
-    bits = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    words = wanted.select(F.floor(slot / 32).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(pmod(set, {WANTED}) % 32 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most WANTED / 32 rows
+    bits = np.zeros(WANTED // 32, np.uint32)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches):
-        wanted, seen = np.unpackbits(bits.value), set()
+        wanted, seen = bits.value, set()
         for _, sets in sets_of(batches):
             rows = []
             for shingles in sets:
                 name = set_name(shingles) if len(shingles) else None
-                if name is not None and wanted[name % WANTED] and name not in seen:
+                if name is not None and int(wanted[name % WANTED // 32]) >> name % 32 & 1 and name not in seen:
                     seen.add(name)
                     rows.append((name, shingles.tobytes()))
             if rows:
@@ -239,8 +262,8 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (lead, member) that link. Leaders with many members are compared in several tasks."""
     parts = pairs.groupBy("lead").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
     dealt = pairs.join(parts, "lead").withColumn("part", F.pmod(F.xxhash64("member"), "parts")).select("lead", "part", "member")
-    members = dealt.join(sets.withColumnRenamed("set", "member"), "member").select("lead", "part", "member", "shingles")
-    leads = dealt.select("lead", "part").distinct().join(sets.withColumnRenamed("set", "lead"), "lead").select("lead", "part", F.lit(None).cast("long").alias("member"), "shingles")
+    sent = dealt.select("lead", "part", "member", F.col("member").alias("set")).union(dealt.select("lead", "part", F.lit(None).cast("long"), "lead").distinct())
+    together = sent.join(sets, "set").select("lead", "part", "member", "shingles")
 
     def run(batches):
         key, query, names, members = None, None, [], []
@@ -254,7 +277,7 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 if (lead, part) != key:
                     if key is not None:
                         yield close()
-                    key, names, members = (lead, part), [], []
+                    key, query, names, members = (lead, part), None, [], []
                 if member is None:
                     query = np.frombuffer(packed, np.uint64)
                 elif not names or names[-1] != member:
@@ -263,7 +286,7 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         if key is not None:
             yield close()
 
-    together = members.union(leads).repartition("lead", "part").sortWithinPartitions("lead", "part", F.col("member").asc_nulls_first())
+    together = together.repartition("lead", "part").sortWithinPartitions("lead", "part", F.col("member").asc_nulls_first())
     return together.mapInArrow(run, "lead long, member long")
 
 
@@ -282,47 +305,100 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = described.where("counts is null").drop("counts")
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
     met = stored(meetings(docs, frequency, max(32, math.ceil(total / 4 / BUCKET))), "shingle-meetings")
-    sets = stored(whole_sets(docs, met), "shingle-whole-sets")
-
-    links, groups, compared = None, None, None
-    for leader in (["set"], ["shingle", "set"], None):
-        pairs = candidates(met, groups, leader)
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["low", "high"], "left_anti"), "shingle-pairs")
-        if pairs.isEmpty():
-            continue
-        found = verify(pairs, sets)
-        links = stored(found if links is None else links.union(found), "shingle-links")
-        groups = stored(components(links.select(F.col("lead").alias("a"), F.col("member").alias("b"))), "shingle-groups")
-        done = pairs.select("low", "high")
-        compared = done if compared is None else compared.union(done)
+    lists = stored(with_sketches(distinct_lists(met), known), "shingle-lists")
+
+    pairs = stored(candidates(lists, None), "shingle-pairs")
+    groups = None
+    if not pairs.isEmpty():
+        sets = stored(whole_sets(docs, members(pairs)), "shingle-whole-sets")
+        links = stored(verify(pairs, sets), "shingle-links")
+        groups = stored(connected(links), "shingle-groups")
+        others = stored(candidates(lists, groups).join(pairs, ["lead", "member"], "left_anti"), "shingle-pairs")
+        if not others.isEmpty():
+            # Sets of a long list may have had no candidate in their own block.
+            new = stored(members(others).join(members(pairs), "set", "left_anti"), "shingle-new-sets")
+            if not new.isEmpty():
+                sets = sets.union(stored(whole_sets(docs, new), "shingle-whole-sets"))
+            groups = stored(connected(links.union(verify(others, sets))), "shingle-groups")
     if groups is None:
         groups = spark.createDataFrame([], "id long, component long")
-    grouped = known.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
+    grouped = known.drop("sketch").join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))
 
 
-def candidates(met: DataFrame, groups: DataFrame | None, leader: list[str] | None) -> DataFrame:
-    """Pairs (lead, member) of sets that list a common shingle, could link by their sizes and aren't
-    connected yet: each shingle's sets with one leader among them, or without ``leader`` all pairs. The
-    leader has the smallest hash of these columns: of ``set`` alone, similar sets mostly share a leader; with
-    ``shingle``, sets that missed it meet many others."""
-    if groups is None:
-        met = met.withColumn("group", F.col("set"))
-    else:
-        met = met.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
-        open_ = met.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-        met = met.join(open_, "shingle")
-    met = met.select("shingle", "set", "size", "rest", "group")
-    if leader is None:
-        lead = met
+def members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("lead", "member")).alias("set")).distinct()
+
+
+def connected(links: DataFrame) -> DataFrame:
+    return components(links.select(F.col("lead").alias("a"), F.col("member").alias("b")))
+
+
+def distinct_lists(met: DataFrame) -> DataFrame:
+    """shingle, set and the list's length n, with one shingle of all those that the same sets list."""
+    lists = met.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("members"), F.min("set").alias("least"))
+    kept = lists.where("n > 1").groupBy("n", "members", "least").agg(F.min("shingle").alias("shingle")).select("shingle", "n")
+    return met.join(kept, "shingle")
+
+
+def with_sketches(lists: DataFrame, known: DataFrame) -> DataFrame:
+    sketches = known.where("set is not null").select("set", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["set"])
+    return lists.join(sketches, "set").select("shingle", "n", "set", "size", "sketch")
+
+
+def candidates(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Pairs (lead, member) of sets that list a common shingle and could link by their sketches.
+
+    Without ``groups``, each set is paired with its list's leader and its nearest neighbour; the leader has
+    the smallest hash, so similar sets mostly share it. With ``groups``, all pairs of sets in different ones
+    follow. Long lists are dealt into blocks, and then each pair of blocks is compared by itself.
+    """
+    first = groups is None
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    lists = lists.withColumns({"order": F.xxhash64("set"), "own": F.pmod(F.xxhash64("set", F.lit(1)), blocks).cast("int")})
+    if first:
+        lists = lists.withColumns({"group": F.col("set"), "other": F.col("own")})
     else:
-        order = F.struct(F.xxhash64(*leader).alias("order"), "set", "size", "rest", "group")
-        lead = met.groupBy("shingle").agg(F.min(order).alias("lead")).select("shingle", "lead.set", "lead.size", "lead.rest", "lead.group")
-    lead = lead.select("shingle", *(F.col(c).alias(f"lead_{c}") for c in ("set", "size", "rest", "group")))
-    close = F.least("rest", "lead_rest").cast("long") * (100 + PERCENT) >= (F.col("size") + F.col("lead_size")).cast("long") * PERCENT
-    pairs = lead.join(met, "shingle").where((F.col("group") != F.col("lead_group")) & close)
-    if leader is None:
-        pairs = pairs.where("lead_set < set")
-    pairs = pairs.select(F.col("lead_set").alias("lead"), F.col("set").alias("member")).distinct()
-    return pairs.withColumns({"low": F.least("lead", "member"), "high": F.greatest("lead", "member")}).dropDuplicates(["low", "high"])
+        lists = lists.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
+        open_ = lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+        lists = lists.join(open_, "shingle").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    lists = lists.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    key = ["shingle", "low", "high"]
+    together = lists.select(*key, "own", "set", "size", "group", "sketch", "order").repartition(*key).sortWithinPartitions(*key, "order", "set")
+
+    def run(batches):
+        for rows in lists_of(batches):
+            own, sets, sizes, group = (np.array(x, np.int64) for x in rows[3:7])
+            sketches = np.frombuffer(b"".join(rows[7]), np.uint64).reshape(len(sets), -1)
+            pairs = []
+            for i in range(len(sets) if first else len(sets) - 1):
+                at = slice(0 if first else i + 1, None)
+                differ = np.bitwise_count(sketches[at] ^ sketches[i]).sum(1, dtype=np.int64)
+                both = sizes[at] + sizes[i]
+                close = (group[at] != group[i]) & (differ <= both - 2 * needed(both, 0))
+                if rows[1][0] != rows[2][0]:
+                    close &= own[at] != own[i]  # each block's own pairs are compared by themselves
+                near = np.flatnonzero(close)
+                if first and len(near):
+                    near = {int(near[np.argmin(differ[near])])} | ({0} if close[0] else set())
+                pairs += [(min(i, j), max(i, j)) for j in (near if first else (near + i + 1).tolist())]
+            if pairs:
+                lead, member = np.unique(np.array(pairs), axis=0).T
+                yield pa.record_batch([pa.array(sets[lead]), pa.array(sets[member])], names=["lead", "member"])
+
+    return together.mapInArrow(run, "lead long, member long").distinct()
+
+
+def lists_of(batches):
+    """The columns of each list, or pair of blocks, whose rows follow each other."""
+    key, rows = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if row[:3] != key:
+                if len(rows) > 1:
+                    yield list(zip(*rows, strict=True))
+                key, rows = row[:3], []
+            rows.append(row)
+    if len(rows) > 1:
+        yield list(zip(*rows, strict=True))

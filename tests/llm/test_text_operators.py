@@ -175,6 +175,22 @@ def test_shingle_join_of_few_overlapping_excerpts(spark, seed):
     assert found_groups(spark, docs) == groups_by_brute_force(docs)
 
 
+def test_shingle_join_across_blocks_of_long_lists(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 3)
+    docs = made_up_documents()
+    assert found_groups(spark, docs) == groups_by_brute_force(docs)
+
+
+def test_shingle_join_sends_no_pair_for_each_two_texts_with_a_common_passage(spark, monkeypatch):
+    """Made-up texts that share most of their words, but too few for a link."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = [(i, passage + "".join(f" own{i}x{k}" for k in range(12))) for i in range(150)]
+    sent, verify = [], shingle_join.verify
+    monkeypatch.setattr(shingle_join, "verify", lambda pairs, sets: sent.append(pairs.count()) or verify(pairs, sets))
+    assert found_groups(spark, docs) == {i: (68, i) for i in range(150)}
+    assert sum(sent) < 4 * len(docs)
+
+
 def test_t_occurrence_search_equals_counting():
     draw = np.random.default_rng(4)
     query = np.unique(draw.integers(0, 10_000, 80).astype(np.uint64))
