@@ -25,6 +25,8 @@ from leadloom.llm.common import mix
 KEPT, DIGITS, LEVELS = 64, 8, (2, 3, 4, 5, 6)
 #: Code points parsed at once: few enough for a processor's cache.
 CHUNK = 60_000
+#: Characters of texts that a task holds at once, besides as many of their successors and edited versions.
+HELD = 1_000_000
 #: Odd factors that make a phrase's name depend on the order of its symbols.
 PLACES = (2 * np.random.default_rng(3).integers(1, 1 << 62, 64, np.int64) + 1).astype(np.uint64)
 ONE = np.uint64(1)
@@ -112,8 +114,8 @@ def likeness(a: str, b: str) -> float:
     return sum(x in left and x in right for x in smallest) / len(smallest)
 
 
-def with_next(docs: DataFrame, partitions: int) -> DataFrame:
-    """doc_id, text and the text that follows in ascending doc_id (the first one's after the last).
+def in_order(docs: DataFrame, partitions: int) -> DataFrame:
+    """doc_id, text, part and copy of all rows in ascending doc_id, for ``with_next`` to read in each task.
 
     The rows are dealt into ranges of ids; the first row of each range goes to the range before as
     well, so one shuffle brings every text to its predecessor. NULL ids come first; rows that share an
@@ -141,23 +143,25 @@ def with_next(docs: DataFrame, partitions: int) -> DataFrame:
     dealt = rows.withColumn("own", range_of("key")).withColumn("places", F.concat(F.array("own"), also("key")))
     dealt = dealt.select("doc_id", "text", "key", F.posexplode("places").alias("copy", "part"))
     ordered = dealt.repartitionByRange(partitions, "part").sortWithinPartitions("part", "copy", "key", F.xxhash64("text"))
-
-    def follow(batches):
-        held = None
-        for batch in batches:
-            out, size = [], 0
-            for doc_id, text, part, copy in zip(*(batch.column(i) for i in range(4)), strict=True):
-                row = (doc_id.as_py(), text.as_py(), part.as_py(), copy.as_py())
-                if held is not None and held[2] == row[2] and not held[3]:
-                    out.append((held[0], held[1], row[1]))
-                    size += len(held[1])
-                    if size > 8_000_000:
-                        yield as_batch(out)
-                        out, size = [], 0
-                held = row
-            yield as_batch(out)
-
-    return ordered.select("doc_id", "text", "part", "copy").mapInArrow(follow, "doc_id long, text string, next_text string")
+    return ordered.select("doc_id", "text", "part", "copy")
+
+
+def with_next(batches):
+    """doc_id, text and the text that follows in ascending doc_id (the first one's after the last), in
+    batches of about ``HELD`` characters."""
+    held = None
+    out, size = [], 0
+    for batch in batches:
+        for doc_id, text, part, copy in zip(*(batch.column(i) for i in range(4)), strict=True):
+            row = (doc_id.as_py(), text.as_py(), part.as_py(), copy.as_py())
+            if held is not None and held[2] == row[2] and not held[3]:
+                out.append((held[0], held[1], row[1]))
+                size += len(held[1])
+                if size > HELD:
+                    yield as_batch(out)
+                    out, size = [], 0
+            held = row
+    yield as_batch(out)
 
 
 def as_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -180,7 +184,7 @@ def compare_with_edits(docs: DataFrame, partitions: int | None = None) -> DataFr
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches):
-        for batch in batches:
+        for batch in with_next(batches):
             texts, after = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             changed = [edited(a, b) for a, b in zip(texts, after, strict=True)]
             own = fingerprints([*texts, after[-1]]) if texts else []
@@ -196,4 +200,4 @@ def compare_with_edits(docs: DataFrame, partitions: int | None = None) -> DataFr
             ]
             yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    return with_next(docs, partitions).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return in_order(docs, partitions).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

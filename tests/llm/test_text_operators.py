@@ -408,3 +408,15 @@ def test_packing_gives_the_librarys_ids_for_marks_after_any_letter(spark):
     random.seed(7)
     for text in ["BİLGİ.", *("".join(random.choices("abİIıß.,!?;: AÉσΣ̇'1", k=12)) for _ in range(3000))]:
         assert words.encode(text) == packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
+def test_fingerprints_are_made_from_small_batches_in_one_pass(spark):
+    """Made-up long texts."""
+    import pyarrow as pa
+
+    rows = [(i, "long text " * 20_000, 0, 0) for i in range(20)]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["doc_id", "text", "part", "copy"])
+    sizes = [sum(map(len, b.column(1).to_pylist())) for b in fingerprints.with_next([batch])]
+    assert sum(sizes) == 19 * 200_000 and max(sizes) <= 1_200_000
+    plan = fingerprints.compare_with_edits(table(spark, [(1, "a"), (2, "b")]), 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
