@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Iterator
 from pathlib import Path
+from string import punctuation
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,8 +24,9 @@ END_ID = 1
 KEPT_BYTES, ENTRY = 60_000_000, 200
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Marks that the tokenizer always takes apart from an ASCII word before them.
-STOPS = tuple(".,;:!?")
+#: The tokenizer's vocabulary writes bytes as characters: printable ones as themselves, the others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
 #: str.split() also splits at these four, which the tokenizer takes for ordinary symbols.
 ODD_SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -38,16 +40,23 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer, self.model, self.kept = tokenizer, tokenizer.model, 0
+        self.tokenizer, self.model, self.normalizer, self.kept = tokenizer, tokenizer.model, tokenizer.normalizer, 0
 
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             low = word.lower()
             ids = self[low] if low != word else pack_ids([t.id for t in self.model.tokenize(word)])
-        elif word[-1:] in STOPS and word[:-1].isascii() and word[-2:-1].isalpha():  # beyond ASCII, lower case may join the mark
-            ids = self[word[:-1]] + self[word[-1]]
         else:
-            ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            stem = word.rstrip(punctuation)
+            if not stem[-1:].isalpha() or not is_latin(stem):
+                ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            elif stem != word:  # marks are always taken apart from a letter before them
+                ids = self[stem] + self[word[len(stem) :]]
+            elif word.isalpha():
+                symbols = self.normalizer.normalize_str(word).encode().decode("latin-1").translate(BYTES)
+                ids = pack_ids([t.id for t in self.model.tokenize(symbols)])
+            else:
+                ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) < 200:
             self[word] = ids
             self.kept += ENTRY + len(word) + len(ids)
@@ -61,6 +70,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+def is_latin(word: str) -> bool:
+    """Whether lower case keeps all letters letters: that of İ ends in a mark, which could join the next ones."""
+    return word.isascii() or (max(word) < "\u0250" and "İ" not in word)
+
+
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -410,6 +410,23 @@ def test_packing_gives_the_librarys_ids_for_marks_after_any_letter(spark):
         assert words.encode(text) == packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
+@needs_tokenizers
+def test_packing_encodes_latin_words_and_their_marks_by_the_vocabulary_alone():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    exact = lambda text: packing.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    draw = random.Random(8)
+    words = packing.WordIds(tokenizer)
+    for _ in range(5000):
+        text = "".join(draw.choices("abSsÉñÿßĲŉǅº²İ$&'.-|<_ 1e\u0301", k=9))
+        assert words.encode(text) == exact(text), text
+    words = packing.WordIds(tokenizer)
+    words.encode("$$$ ,")
+    words.tokenizer = None
+    assert words.encode("Été$$$ déjà, plain$$$") == exact("Été$$$ déjà, plain$$$")
+
+
 def test_fingerprints_are_made_from_small_batches_in_one_pass(spark):
     """Made-up long texts."""
     import pyarrow as pa
