@@ -210,11 +210,23 @@ def company(shingles: np.ndarray, sizes: np.ndarray, rests: np.ndarray) -> np.nd
     return keep
 
 
-def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set and its packed shingles, for the sets in ``wanted`` (and a few others). Each task sends a set
-    once, so copies in several tasks repeat it."""
-    slot = F.pmod("set", F.lit(WANTED))
-    words = wanted.select(F.floor(slot / 32).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(pmod(set, {WANTED}) % 32 as int))").alias("bit"))
+def pack_set(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each name: enough to tell two sets' shingles apart."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    names = np.zeros((len(packed) // 5, 8), np.uint8)
+    names[:, 3:] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return names.view(">u8").ravel().astype(np.uint64)
+
+
+def whole_sets(docs: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set and its packed shingles, for the sets in ``wanted`` (and a few others). Of documents with the same
+    set, that with the smallest id sends it."""
+    first = known.join(wanted, "set").groupBy("set").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id"))
+    slot = F.pmod(F.col("set").bitwiseXOR(F.col("doc_id")), F.lit(WANTED))
+    words = first.select(F.floor(slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int")).alias("bit"))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most WANTED / 32 rows
     bits = np.zeros(WANTED // 32, np.uint32)
     bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
@@ -222,13 +234,16 @@ def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches):
         wanted, seen = bits.value, set()
-        for _, sets in sets_of(batches):
+        for part, sets in sets_of(batches):
             rows = []
-            for shingles in sets:
+            for doc_id, shingles in zip(part.column(0).to_pylist(), sets, strict=True):
                 name = set_name(shingles) if len(shingles) else None
-                if name is not None and int(wanted[name % WANTED // 32]) >> name % 32 & 1 and name not in seen:
+                if name is None or name in seen:
+                    continue
+                slot = (name ^ (doc_id or 0)) % WANTED
+                if int(wanted[slot // 32]) >> slot % 32 & 1:
                     seen.add(name)
-                    rows.append((name, shingles.tobytes()))
+                    rows.append((name, pack_set(shingles)))
             if rows:
                 yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["set", "shingles"])
 
@@ -279,10 +294,10 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                         yield close()
                     key, query, names, members = (lead, part), None, [], []
                 if member is None:
-                    query = np.frombuffer(packed, np.uint64)
+                    query = unpack_set(packed)
                 elif not names or names[-1] != member:
                     names.append(member)
-                    members.append(np.frombuffer(packed, np.uint64))
+                    members.append(unpack_set(packed))
         if key is not None:
             yield close()
 
@@ -310,7 +325,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(candidates(lists, None), "shingle-pairs")
     groups = None
     if not pairs.isEmpty():
-        sets = stored(whole_sets(docs, members(pairs)), "shingle-whole-sets")
+        sets = stored(whole_sets(docs, known, members(pairs)), "shingle-whole-sets")
         links = stored(verify(pairs, sets), "shingle-links")
         groups = stored(connected(links), "shingle-groups")
         others = stored(candidates(lists, groups).join(pairs, ["lead", "member"], "left_anti"), "shingle-pairs")
@@ -318,7 +333,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             # Sets of a long list may have had no candidate in their own block.
             new = stored(members(others).join(members(pairs), "set", "left_anti"), "shingle-new-sets")
             if not new.isEmpty():
-                sets = sets.union(stored(whole_sets(docs, new), "shingle-whole-sets"))
+                sets = sets.union(stored(whole_sets(docs, known, new), "shingle-whole-sets"))
             groups = stored(connected(links.union(verify(others, sets))), "shingle-groups")
     if groups is None:
         groups = spark.createDataFrame([], "id long, component long")

@@ -181,6 +181,13 @@ def test_shingle_join_across_blocks_of_long_lists(spark, monkeypatch):
     assert found_groups(spark, docs) == groups_by_brute_force(docs)
 
 
+def test_shingle_join_moves_the_set_of_copies_once(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = table(spark, [(i, text) for i in range(40)]).repartition(4).selectExpr("doc_id", "cast(text as binary) as text")
+    known = shingle_join.describe_sets(docs).where("counts is null")
+    assert shingle_join.whole_sets(docs, known, known.select("set").distinct()).count() == 1
+
+
 def test_shingle_join_sends_no_pair_for_each_two_texts_with_a_common_passage(spark, monkeypatch):
     """Made-up texts that share most of their words, but too few for a link."""
     passage = " ".join(f"p{i}" for i in range(60))
