@@ -6,7 +6,8 @@ Two documents link when their sets of shingles have a Jaccard similarity of at l
 2. Each set lists its rarest shingles; two sets that link share one of these. Sets that list a shingle
    together are candidates. Of several shingles listed by the same sets, one is enough.
 3. Sketches of a fixed size give a lower bound of how many shingles two sets don't share. Candidates for
-   which it is too high are dropped where they meet, so only the others' sets are sent anywhere.
+   which it is too high are dropped where they meet, so only the others' sets are sent anywhere. Long sets
+   fill such a sketch, so before they are sent, sketches in proportion to their size are compared as well.
 4. Those are checked against a leader, whose shingles have an inverted list each: lists of the
    required overlap's order in number are set aside as long ones, the others are merged with a heap, and
    documents that occur often enough are looked up in the long lists (DivideSkip).
@@ -39,7 +40,7 @@ SLOTS = 1 << 22
 WANTED = 1 << 25
 #: Listed shingles in a bucket, members compared with a leader at once, and sets whose sketches are.
 BUCKET, MEMBERS, BLOCK = 400_000, 256, 1024
-#: Bits of a sketch, each the parity of the shingles that fall on it.
+#: Bits of a sketch, each the parity of the shingles that fall on it. Sets with more shingles have a longer one too.
 SKETCH = 2048
 #: Steps by which sizes are rounded while shingles are brought together, so that a byte holds one.
 STEPS = np.unique(np.floor(1.07 ** np.arange(275)).astype(np.int64))
@@ -75,10 +76,22 @@ def needed(a: int, b: int) -> int:
     return (PERCENT * (a + b) + 99 + PERCENT) // (100 + PERCENT)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, bits: int = SKETCH) -> bytes:
     """Two sets' sketches differ in no more bits than there are shingles in only one of the sets."""
-    places = (shingles >> np.uint64(40)).astype(np.int64) % SKETCH
-    return np.packbits((np.bincount(places, minlength=SKETCH) & 1).astype(bool)).tobytes()
+    places = (shingles >> np.uint64(40)).astype(np.int64) % bits
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def long_sketch(shingles: np.ndarray) -> bytes | None:
+    """A sketch with a bit or more for each shingle, for sets that fill the usual one."""
+    return sketch(shingles, 1 << (len(shingles) - 1).bit_length()) if len(shingles) > SKETCH else None
+
+
+def differing(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ. Lengths are powers of two, so the longer one folds to the shorter."""
+    short = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, short)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
 
 
 def sets_of(batches):
@@ -129,7 +142,8 @@ def frequencies(described: DataFrame) -> np.ndarray:
 
 
 def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
-    """shingle and set for every listed shingle by which sets could link.
+    """The sets that list a shingle, for every one by which sets could link: shingle, n (their number), members
+    and sets. Lists of more than a block have a row for each block and a hash of all their sets in ``members``.
 
     A shingle's rest counts the set's shingles from this one on, in order of frequency. Two sets that link
     have their first common shingle where both rests hold the needed overlap, so other meetings are dropped.
@@ -182,10 +196,18 @@ def meetings(docs: DataFrame, frequency, buckets: int) -> DataFrame:
             for together in (False, True):  # first one row per set, then those that have company
                 keep = company(shingles, sizes, rests) if together else new
                 shingles, sets, sizes, rests = shingles[keep], sets[keep], sizes[keep], rests[keep]
-            yield pa.record_batch([pa.array(shingles.astype(np.int64) + (bucket << 32)), pa.array(sets)], names=["shingle", "set"])
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
+            n = np.diff(np.append(first, len(shingles)))
+            members = np.add.reduceat(mix(sets.view(np.uint64)), first).view(np.int64) if len(first) else n
+            blocks = -(-n // BLOCK)
+            row = np.repeat(np.arange(len(first)), blocks)
+            starts = first[row] + BLOCK * (np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+            together = pa.ListArray.from_arrays(pa.array(np.append(starts, len(sets)), pa.int32()), pa.array(sets))
+            columns = [shingles[first].astype(np.int64) + (bucket << 32), n, np.where(blocks > 1, members, 0)]
+            yield pa.record_batch([*(pa.array(c[row], pa.int64()) for c in columns), together], names=["shingle", "n", "members", "sets"])
 
     packed = docs.mapInArrow(list_rare, "bucket long, shingles binary, sets binary, sizes binary, rests binary")
-    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, set long")
+    return packed.repartition(buckets, "bucket").mapInArrow(meet, "shingle long, n long, members long, sets array<long>")
 
 
 def rounded(sizes: np.ndarray) -> np.ndarray:
@@ -222,8 +244,8 @@ def unpack_set(packed: bytes) -> np.ndarray:
 
 
 def whole_sets(docs: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set and its packed shingles, for the sets in ``wanted`` (and a few others). Of documents with the same
-    set, that with the smallest id sends it."""
+    """set, its size, long sketch and packed shingles, for the sets in ``wanted`` (and a few others). Of documents
+    with the same set, that with the smallest id sends it."""
     first = known.join(wanted, "set").groupBy("set").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id"))
     slot = F.pmod(F.col("set").bitwiseXOR(F.col("doc_id")), F.lit(WANTED))
     words = first.select(F.floor(slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int")).alias("bit"))
@@ -243,11 +265,27 @@ def whole_sets(docs: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFram
                 slot = (name ^ (doc_id or 0)) % WANTED
                 if int(wanted[slot // 32]) >> slot % 32 & 1:
                     seen.add(name)
-                    rows.append((name, pack_set(shingles)))
+                    rows.append((name, len(shingles), long_sketch(shingles), pack_set(shingles)))
             if rows:
-                yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["set", "shingles"])
+                types = {"set": pa.int64(), "size": pa.int64(), "long_sketch": pa.binary(), "shingles": pa.binary()}
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types.values(), strict=True)], names=list(types))
+
+    return docs.mapInArrow(run, "set long, size long, long_sketch binary, shingles binary")
+
+
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (lead, member) that could link by their long sketches too, or have none."""
+    long = sets.where("long_sketch is not null").select("set", "size", "long_sketch").dropDuplicates(["set"])
+    for side in ("lead", "member"):
+        pairs = pairs.join(long.toDF(side, f"{side}_size", f"{side}_sketch"), side, "left")
+
+    def run(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("lead_size", "lead_sketch", "member_size", "member_sketch")), strict=True)
+            keep = [x is None or y is None or differing(x, y) <= a + b - 2 * needed(a, b) for a, x, b, y in rows]
+            yield batch.select(["lead", "member"]).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(run, "set long, shingles binary")
+    return pairs.mapInArrow(run, "lead long, member long")
 
 
 def occur_often(query: np.ndarray, members: list[np.ndarray]) -> list[int]:
@@ -275,6 +313,7 @@ def occur_often(query: np.ndarray, members: list[np.ndarray]) -> list[int]:
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (lead, member) that link. Leaders with many members are compared in several tasks."""
+    pairs = stored(possible(pairs, sets), "shingle-possible-pairs")
     parts = pairs.groupBy("lead").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
     dealt = pairs.join(parts, "lead").withColumn("part", F.pmod(F.xxhash64("member"), "parts")).select("lead", "part", "member")
     sent = dealt.select("lead", "part", "member", F.col("member").alias("set")).union(dealt.select("lead", "part", F.lit(None).cast("long"), "lead").distinct())
@@ -351,10 +390,9 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def distinct_lists(met: DataFrame) -> DataFrame:
-    """shingle, set and the list's length n, with one shingle of all those that the same sets list."""
-    lists = met.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("members"), F.min("set").alias("least"))
-    kept = lists.where("n > 1").groupBy("n", "members", "least").agg(F.min("shingle").alias("shingle")).select("shingle", "n")
-    return met.join(kept, "shingle")
+    """shingle, the list's length n and set, with one shingle of all those that the same sets list."""
+    kept = met.groupBy("n", "members", "sets").agg(F.min("shingle").alias("shingle"))
+    return kept.select("shingle", "n", F.explode("sets").alias("set"))
 
 
 def with_sketches(lists: DataFrame, known: DataFrame) -> DataFrame:
@@ -391,7 +429,8 @@ def candidates(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
                 at = slice(0 if first else i + 1, None)
                 differ = np.bitwise_count(sketches[at] ^ sketches[i]).sum(1, dtype=np.int64)
                 both = sizes[at] + sizes[i]
-                close = (group[at] != group[i]) & (differ <= both - 2 * needed(both, 0))
+                need = needed(both, 0)
+                close = (group[at] != group[i]) & (differ <= both - 2 * need) & (np.minimum(sizes[at], sizes[i]) >= need)
                 if rows[1][0] != rows[2][0]:
                     close &= own[at] != own[i]  # each block's own pairs are compared by themselves
                 near = np.flatnonzero(close)

@@ -198,6 +198,30 @@ def test_shingle_join_sends_no_pair_for_each_two_texts_with_a_common_passage(spa
     assert sum(sent) < 4 * len(docs)
 
 
+def test_shingle_join_sends_no_long_texts_for_a_common_passage(spark):
+    """Made-up long texts that share a passage. Only the last two are near copies."""
+    passage = " ".join(f"p{i}" for i in range(3000))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(4000)) for i in range(8)]
+    rows = list(enumerate([*texts, texts[7] + " end"]))
+    assert {i: group for i, (_, group) in found_groups(spark, rows).items()} == {i: min(i, 7) for i in range(9)}
+
+    docs = table(spark, rows).selectExpr("doc_id", "cast(text as binary) as text")
+    known = shingle_join.describe_sets(docs).where("counts is null")
+    sets = shingle_join.whole_sets(docs, known, known.select("set").distinct())
+    names = [r["set"] for r in known.select("set").orderBy("doc_id").collect()]
+    pairs = table(spark, list(itertools.combinations(names, 2)), "lead long, member long")
+    assert [tuple(r) for r in shingle_join.possible(pairs, sets).collect()] == [tuple(names[7:])]
+
+
+def test_long_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(8)
+    for size, other in [(2100, 2100), (4000, 4200), (4096, 4097), (5000, 9000)]:
+        common = draw.integers(0, 1 << 63, size - 500).astype(np.uint64)
+        a, b = (np.unique(np.append(common, draw.integers(0, 1 << 63, n - len(common)).astype(np.uint64))) for n in (size, other))
+        differ = shingle_join.differing(shingle_join.long_sketch(a), shingle_join.long_sketch(b))
+        assert 0 < differ <= len(np.setxor1d(a, b))
+
+
 def test_t_occurrence_search_equals_counting():
     draw = np.random.default_rng(4)
     query = np.unique(draw.integers(0, 10_000, 80).astype(np.uint64))
